@@ -80,3 +80,23 @@ def regression_table(paired: DataFrame, y: str = "value", x: str = "ref", min_pa
         F.max(x).alias("ref_max"),
     )
     return out.where(F.col("n_pairs") >= min_pairs)
+
+
+def reference_targets(cells: DataFrame, devices: DataFrame) -> DataFrame:
+    """(device_id, channel, ref_name): non-reference channels of devices whose
+    reference channel has readings.  Built from the small per-device channel
+    lists, never from the cell table itself."""
+    return (
+        device_channels(cells)
+        .join(devices.select("device_id", F.col("reference_channel").alias("ref_name")), "device_id")
+        .where(F.col("ref_name").isNotNull() & F.array_contains("channels", F.col("ref_name")))
+        .select("device_id", "ref_name", F.explode(F.array_remove("channels", F.col("ref_name"))).alias("channel"))
+    )
+
+
+def reference_values(cells: DataFrame, devices: DataFrame, name: str = "ref") -> DataFrame:
+    """(device_id, ts, ref) of each device's reference channel cells."""
+    refs = devices.where(F.col("reference_channel").isNotNull()).select(
+        "device_id", F.col("reference_channel").alias("channel")
+    )
+    return cells.join(refs, ["device_id", "channel"]).select("device_id", "ts", F.col("value").alias(name))
