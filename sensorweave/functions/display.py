@@ -13,12 +13,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _formatter(decimals: int):
     spec = f"{{:.{decimals}f}}"
 
-    @F.pandas_udf("string")
+    @F.pandas_udf(T.StringType())
     def fmt(values: pd.Series) -> pd.Series:
         return values.map(lambda v: None if pd.isna(v) else spec.format(v))
 
