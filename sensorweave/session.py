@@ -9,7 +9,7 @@ decides at run time whether a join side is small enough to broadcast
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +35,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "sensorweave",
     checkpoint_dir: str | None = None,
+    driver_memory: str = "16g",
 ) -> SparkSession:
     """Create (or get) a session configured for the engine.
 
@@ -47,6 +48,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in ENGINE_CONF.items():
         builder = builder.config(key, value)
@@ -70,3 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint.
+
+    The data is written under ``spark.checkpoint.dir`` (a shared folder on a
+    cluster), so a lost executor does not force recomputation of the whole
+    upstream plan, and later plans start from a short scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
