@@ -299,7 +299,15 @@ class CsvIngest:
     left_out: DataFrame
 
     @staticmethod
-    def build(source_files: DataFrame, csv_lines: DataFrame) -> "CsvIngest":
+    def build(
+        source_files: DataFrame, csv_lines: DataFrame, known_time_columns: DataFrame | None = None
+    ) -> "CsvIngest":
+        """All views over ``source_files`` and their lines.
+
+        ``known_time_columns`` (device_id, time_column) fixes the time column
+        of devices whose first file was ingested earlier; other devices are
+        detected on their first file here.
+        """
         files = registered_files(source_files)
         lines = distinct_lines(csv_lines)
         head = headers(lines)
@@ -308,6 +316,9 @@ class CsvIngest:
         typed = infer_numeric(cells, head, files)
         detected = detect_time_columns(cells, typed, head)
         dev_col = device_time_column(files, detected)
+        if known_time_columns is not None:
+            known = known_time_columns.select("device_id", "time_column")
+            dev_col = known.unionByName(dev_col.join(known, "device_id", "left_anti"))
         modes = time_modes(files, head, dev_col)
         times = line_times(data, modes, Formats.of(source_files))
         report = file_report(files, times, modes)
