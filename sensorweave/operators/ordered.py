@@ -89,27 +89,26 @@ def with_neighbours(
         F.struct(i.alias("idx"), F.col(value).alias("value"), *[F.col(p) for p in payload]),
     )
     d = df.withColumn(blk, F.floor(i / F.lit(block_rows))).withColumn("_known", known)
-    w = Window.partitionBy(*keys, blk).orderBy(idx)
-    d = d.withColumn(
-        "_kp", F.last("_known", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn(
-        "_kn", F.first("_known", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    # Both directions use running frames (unbounded preceding .. current row),
+    # which Spark evaluates incrementally; a frame reaching "unbounded
+    # following" would be re-aggregated for every row.
+    fwd = Window.partitionBy(*keys, blk).orderBy(F.col(idx).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*keys, blk).orderBy(F.col(idx).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_kp", F.last("_known", ignorenulls=True).over(fwd)).withColumn(
+        "_kn", F.last("_known", ignorenulls=True).over(bwd)
     )
     known_pos = F.when(F.col(value).isNotNull(), i)
     summary = d.groupBy(*keys, blk).agg(
         F.max_by("_known", known_pos).alias("_blast"),
         F.min_by("_known", known_pos).alias("_bfirst"),
     )
-    ws = Window.partitionBy(*keys).orderBy(blk)
+    ws_fwd = Window.partitionBy(*keys).orderBy(F.col(blk).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    ws_bwd = Window.partitionBy(*keys).orderBy(F.col(blk).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,
         blk,
-        F.last("_blast", ignorenulls=True)
-        .over(ws.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_cp"),
-        F.first("_bfirst", ignorenulls=True)
-        .over(ws.rowsBetween(1, Window.unboundedFollowing))
-        .alias("_cn"),
+        F.last("_blast", ignorenulls=True).over(ws_fwd).alias("_cp"),
+        F.last("_bfirst", ignorenulls=True).over(ws_bwd).alias("_cn"),
     )
     return (
         d.join(carry, [*keys, blk], "left")
