@@ -108,3 +108,13 @@ def calibrated_hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("device_id", "channel", "bucket_start")
         .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
     )
+
+
+def calibration_rejected_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved calibration documents the import rejects, with the reason."""
+    return rejected_docs(parse_docs(read_table(spark, folder, "calibrations")))
+
+
+def calibrated_channels_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: how many channels its current loaded calibration set calibrates."""
+    return calibrated_channel_counts(cells_of(spark, folder), calibration_sets(spark, folder))

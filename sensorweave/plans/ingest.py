@@ -224,3 +224,8 @@ def text_column_stats(spark: SparkSession, folder: str) -> DataFrame:
             ),
         )
     )
+
+
+def ingest_left_out_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices the ingest leaves out because a file stops the run, with the reason."""
+    return build_ingest(spark, folder).left_out

@@ -207,3 +207,9 @@ def process_device_runs_status(spark: SparkSession, folder: str) -> DataFrame:
     return request_status(read_table(spark, folder, "run_settings"), cells_of(spark, folder))
 
 
+
+
+def processed_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing-cell share per device after default outlier removal and filling (flag above 30 %)."""
+    filled = processed_frame(cells_of(spark, folder))
+    return missing_summary(filled.select("device_id", "channel", "ts", "value"))
