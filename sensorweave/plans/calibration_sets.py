@@ -18,6 +18,7 @@ from sensorweave.sources.calibration_docs import (
     rejected_docs,
     set_documents,
 )
+from sensorweave.session import latest_version, version_name
 from sensorweave.sources.tables import read_table
 
 
@@ -33,19 +34,28 @@ def import_calibration_docs(spark: SparkSession, folder: str) -> DataFrame:
 def run_import(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Import and store: quarantine of rejected documents and the current sets.
 
-    Both are written as Parquet tables under ``out_dir`` (the current sets
-    replace the previous ones).  Returns the paths written.
+    Each run writes a new version folder under ``out_dir/calibration_rejected``
+    and ``out_dir/calibration_current``; the newest complete version is the
+    current set (``read_current_sets``), so earlier sets are replaced without
+    deleting anything.  Returns the paths written.
     """
     parsed = parse_docs(read_table(spark, folder, "calibrations"))
+    version = version_name()
     paths = {
-        "rejected": os.path.join(out_dir, "calibration_rejected"),
-        "current": os.path.join(out_dir, "calibration_current"),
+        "rejected": os.path.join(out_dir, "calibration_rejected", version),
+        "current": os.path.join(out_dir, "calibration_current", version),
     }
-    rejected_docs(parsed).write.mode("overwrite").parquet(paths["rejected"])
-    current_sets(parsed).write.mode("overwrite").parquet(paths["current"])
+    rejected_docs(parsed).write.mode("errorifexists").parquet(paths["rejected"])
+    current_sets(parsed).write.mode("errorifexists").parquet(paths["current"])
     return paths
 
 
+def read_current_sets(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The newest stored current calibration sets under ``out_dir`` (None if none)."""
+    path = latest_version(spark, os.path.join(out_dir, "calibration_current"))
+    return spark.read.parquet(path) if path else None
+
+
 def export_calibration_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's current set as one JSON document {column: {param: value}}."""
     return set_documents(calibration_sets(spark, folder))
@@ -53,7 +63,7 @@ def export_calibration_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_calibration_json(docs: DataFrame, out_dir: str) -> None:
     """One JSON file per device: ``device_id=<id>/part-*.txt`` under ``out_dir``."""
-    docs.select("device_id", "doc").repartition("device_id").write.mode("overwrite").partitionBy(
+    docs.select("device_id", "doc").repartition("device_id").write.mode("errorifexists").partitionBy(
         "device_id"
     ).text(out_dir)
 

@@ -67,7 +67,7 @@ def write_device_csv(cells: DataFrame, out_dir: str) -> DataFrame:
         lines.repartition("device_id")
         .sortWithinPartitions("device_id", "_k", "ts")
         .select("device_id", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("device_id")
         .text(out_dir)
     )

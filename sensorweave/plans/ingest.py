@@ -124,9 +124,9 @@ def run_ingest(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]
         "left_out": os.path.join(out_dir, "left_out_devices"),
         "table": os.path.join(out_dir, "typed"),
     }
-    ing.report.write.mode("overwrite").parquet(paths["report"])
-    ing.left_out.write.mode("overwrite").parquet(paths["left_out"])
-    ing.ingested().repartition("device_id").write.mode("overwrite").partitionBy("device_id").parquet(paths["table"])
+    ing.report.write.mode("errorifexists").parquet(paths["report"])
+    ing.left_out.write.mode("errorifexists").parquet(paths["left_out"])
+    ing.ingested().repartition("device_id").write.mode("errorifexists").partitionBy("device_id").parquet(paths["table"])
     return paths
 
 

@@ -90,8 +90,8 @@ def run_process_default_hourly(spark: SparkSession, folder: str, out_dir: str) -
     cells = cells_of(spark, folder)
     filled = processed_frame(cells)
     paths = {"table": os.path.join(out_dir, "processed_hourly"), "missing": os.path.join(out_dir, "missing_report")}
-    process(cells).repartition("device_id").write.mode("overwrite").partitionBy("device_id").parquet(paths["table"])
-    missing_summary(filled.select("device_id", "channel", "ts", "value")).write.mode("overwrite").parquet(
+    process(cells).repartition("device_id").write.mode("errorifexists").partitionBy("device_id").parquet(paths["table"])
+    missing_summary(filled.select("device_id", "channel", "ts", "value")).write.mode("errorifexists").parquet(
         paths["missing"]
     )
     return paths

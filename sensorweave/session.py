@@ -83,3 +83,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def version_name() -> str:
+    """A new, sortable version folder name (UTC time, then a random suffix)."""
+    import datetime as _dt
+    import uuid as _uuid
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"version={stamp}-{_uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest ``version=...`` folder under ``base`` (None if none)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    done = [n for n in names if n.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{n}/_SUCCESS"))]
+    return f"{base.rstrip('/')}/{max(done)}" if done else None
