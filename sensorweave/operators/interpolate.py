@@ -54,3 +54,22 @@ def interpolate(dense: DataFrame, method: str = "linear", max_gap: int | None =
     else:
         raise ValueError(f"unknown interpolation method: {method!r}")
     return withn.withColumn("value", F.coalesce(v, filled)).drop("prev", "next", "_t")
+
+
+def interpolate_by(dense: DataFrame, method_col: str) -> DataFrame:
+    """Fill with the method named per row in ``method_col`` (linear, time,
+    nearest; NULL or anything else leaves gaps), from one neighbour pass."""
+    withn = with_neighbours(dense.withColumn("_t", to_micros("ts")), KEYS, "idx", "value", payload=["_t"])
+    p, n = F.col("prev"), F.col("next")
+    has_both = p.isNotNull() & n.isNotNull()
+    linear = F.when(has_both, _linear(p["value"], n["value"], F.col("idx"), p["idx"], n["idx"])).when(
+        p.isNotNull(), p["value"]
+    )
+    by_time = F.when(has_both, _linear(p["value"], n["value"], F.col("_t"), p["_t"], n["_t"])).when(
+        p.isNotNull(), p["value"]
+    )
+    earlier = (F.col("_t") - p["_t"]) <= (n["_t"] - F.col("_t"))
+    nearest = F.when(has_both, F.when(earlier, p["value"]).otherwise(n["value"]))
+    m = F.col(method_col)
+    filled = F.when(m == "linear", linear).when(m == "time", by_time).when(m == "nearest", nearest)
+    return withn.withColumn("value", F.coalesce(F.col("value"), filled)).drop("prev", "next", "_t")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.timecols import PERIOD_MICROS, floor_to, from_micros, to_micros
 from sensorweave.operators.frame import dense_frame
-from sensorweave.operators.interpolate import interpolate
+from sensorweave.operators.interpolate import interpolate, interpolate_by
 from sensorweave.operators.quality import outlier_flag, remove_outliers, sigma_bounds
 from sensorweave.operators.resample import AGGREGATIONS, resample_cells
 from sensorweave.operators.splines import interpolate_cubic
@@ -156,12 +156,18 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
         .select("device_id", "channel", "ts", "value")
     )
     methods = req.select(F.col("run_id").alias("device_id"), F.lower("interp_method").alias("_m"))
+    # The cleaned frame feeds several branches (methods, raw and resampled
+    # output): cut the lineage once instead of recomputing it per branch.
+    cleaned = materialize(cleaned)
     dense = dense_frame(cleaned).join(methods, "device_id")
-    parts = [dense.where(F.col("_m").isNull()).drop("_m")]
-    for m in ("linear", "time", "nearest"):
-        parts.append(interpolate(dense.where(F.col("_m") == m).drop("_m"), m))
-    parts.append(interpolate_cubic(dense.where(F.col("_m") == "cubic").drop("_m")))
-    filled = reduce(DataFrame.unionByName, [p.select("device_id", "channel", "ts", "value") for p in parts])
+    is_cubic = F.coalesce(F.col("_m") == "cubic", F.lit(False))
+    parts = [
+        interpolate_by(dense.where(~is_cubic), "_m"),
+        interpolate_cubic(dense.where(is_cubic).drop("_m")),
+    ]
+    filled = materialize(
+        reduce(DataFrame.unionByName, [p.select("device_id", "channel", "ts", "value") for p in parts])
+    )
     plan = req.select(
         F.col("run_id").alias("device_id"),
         F.lower(F.trim("period")).alias("_p"),
