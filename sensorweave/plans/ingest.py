@@ -190,12 +190,16 @@ def text_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     cells = ing.cells.join(prim, "file_id").join(text_cols, ["device_id", "column_name"], "left_semi")
     present = cells.where(~is_missing("field"))
     per_value = present.groupBy("device_id", "column_name", "field").agg(F.lit(1).alias("_one"))
-    stats = per_value.groupBy("device_id", "column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        # A device column's distinct texts are listed only when fewer than 20;
-        # the set is capped at 20 + 1 entries so it stays small either way.
-        F.slice(F.array_sort(F.collect_list("field")), 1, 20).alias("_vals"),
-    )
+    counts = per_value.groupBy("device_id", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    # Texts are gathered only for columns with fewer than 20 distinct values,
+    # so no task ever holds more than 19 of them.
+    few = counts.where(F.col("n_distinct") < 20).select("device_id", "column_name")
+    listed = (
+        per_value.join(few, ["device_id", "column_name"], "left_semi")
+        .groupBy("device_id", "column_name")
+        .agg(F.array_sort(F.collect_list("field")).alias("_vals"))
+    )
+    stats = counts.join(listed, ["device_id", "column_name"], "left")
     missing_cells = cells.where(is_missing("field")).select("device_id", "column_name").distinct().withColumn(
         "_m", F.lit(True)
     )
