@@ -5,7 +5,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sensorweave.operators.columns import ColumnEditError, drop_columns, rename_column, rename_columns, reorder_columns
 from sensorweave.plans.editing import apply_formula
