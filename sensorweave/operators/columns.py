@@ -1,4 +1,4 @@
-"""Column edits of a frame: rename, drop, reorder, with the tool's checks.
+"""Column edits of a frame: rename, drop, reorder, with safety checks.
 
 Wide DataFrames are edited with ``toDF`` / ``withColumnRenamed`` / ``drop`` /
 ``select``; long frames (channel names as values) are edited through a small

@@ -1,6 +1,6 @@
 """Gap filling along each device channel of a dense frame.
 
-Methods follow the processing tool's options:
+Methods (the options of a processing request):
 
 * ``linear``  -- by row position, time ignored; trailing gaps repeat the last value
 * ``time``    -- linear in elapsed time; trailing gaps repeat the last value

@@ -1,6 +1,6 @@
 """The processing job: timeframe, sigma outliers, gap filling, resampling.
 
-``process`` runs the tool's default settings on every device; ``runs``
+``process`` runs the default settings on every device; ``runs``
 executes each stored processing request with its own settings.  Requests
 are few per device, so a request's cells are tagged with its run_id and the
 run takes the place of the device key in every operator: all requests are

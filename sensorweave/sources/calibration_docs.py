@@ -1,8 +1,8 @@
 """Calibration documents: ``{column: {param: value}}`` JSON text.
 
 A document is accepted only if it is valid JSON whose top level is an
-object and every member value is an object (the rule the desktop tool used
-when importing a saved file).  Validation and normalisation of one document
+object and every member value is an object (the rule for importing a
+saved calibration file).  Validation and normalisation of one document
 is a small per-row helper (Python's strict JSON parser, batched through
 Arrow); everything around it — ordering, upserts, exports, joins with the
 readings — is Spark.

@@ -1,9 +1,8 @@
 """Registered CSV files held as text lines: typing, time detection, ingest.
 
 Logger exports are registered in ``source_files`` and their raw text sits in
-``csv_lines`` (one row per file and line, line 0 the header).  The steps
-follow what the desktop tool did when loading files, re-expressed as Spark
-plans over lines and over (line, column) cells:
+``csv_lines`` (one row per file and line, line 0 the header).  Loading
+runs as Spark plans over lines and over (line, column) cells:
 
 1. files: one per distinct path (lowest file_id), ordered per device by
    (added_at, file_id);
