@@ -19,6 +19,7 @@ def _docs(spark, rows):
 
 
 def test_acceptance_and_upsert(spark):
+    # Documents made up for the test; several are deliberately broken.
     rows = [
         (1, 7, 0, json.dumps({"a": {"slope": 1.0, "offset": 0.5, "status": "Ready"}, "b": {"gain": "0.98", "offset": 0.1}})),
         (2, 7, 1, json.dumps([{"a": {"slope": 9}}])),  # list at top level: rejected
@@ -44,6 +45,7 @@ def test_acceptance_and_upsert(spark):
 
 
 def test_export_round_trip(spark):
+    # Made-up calibration sets.
     rows = [
         (1, 7, 0, json.dumps({"a": {"method": "Linear Regression", "slope": 1.02, "offset": -0.3, "status": "Ready"},
                               "b": {"gain": 0.98, "offset": 0.1},

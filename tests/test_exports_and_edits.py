@@ -14,6 +14,7 @@ T0 = dt.datetime(2026, 3, 1)
 
 
 def test_device_csv_round_trip(spark, tmp_path):
+    # Made-up cells with awkward channel names.
     rows = [
         (1, "Temp A (°C)", T0, 1.5),
         (1, "temp a (°C)", T0, None),

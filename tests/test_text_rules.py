@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorweave.functions.csvtext import is_missing, is_number, split_fields, to_double
 from sensorweave.functions.timeparse import parse_auto, parse_strftime
 
+# Made-up time texts, including impossible dates and junk a logger may write.
 AUTO = [
     ("2026-03-01 12:00:00", dt.datetime(2026, 3, 1, 12)),
     ("2026-03-01T12:00:00.5", dt.datetime(2026, 3, 1, 12, 0, 0, 500000)),
