@@ -40,7 +40,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -54,10 +54,15 @@ def normalized_rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
         rows.append(tuple(_norm(v) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple(
+            (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x if x is not None else 0) for x in r
+        )
 
+    return sorted(rows, key=key)
 
-def assert_same(spark_df, sql: str, folder: str, rel_tol: float = 1e-6) -> None:
+
+def assert_same(spark_df, sql: str, folder: str, rel_tol: float = 1e-9) -> None:
     """Spark DataFrame and reference SQL give the same rows (any order)."""
     got = spark_df.toPandas()
     want = duckdb_result(sql, folder)
@@ -76,7 +81,7 @@ def assert_same(spark_df, sql: str, folder: str, rel_tol: float = 1e-6) -> None:
 def _close(a: tuple, b: tuple, rel_tol: float) -> bool:
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9):
                 return False
         elif x != y:
             return False
