@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorweave.functions.csvtext import is_missing
+from sensorweave.functions.timecols import MICROS_PER_SECOND, from_micros
 from sensorweave.functions.timeparse import parse_auto
 from sensorweave.sources.csv_lines import CLOCK, DATE, UNIX, CsvIngest, first_in_file
 from sensorweave.sources.tables import read_table
@@ -54,11 +55,12 @@ def parse_split_date_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_unix_seconds(spark: SparkSession, folder: str) -> DataFrame:
-    """Timestamps of files carrying time only as Unix seconds."""
-    t = build_ingest(spark, folder).times
-    return t.where(F.array_contains("names", UNIX)).select("file_id", "line_no", "ts").where(
-        F.col("mode") == "unix"
-    )
+    """Timestamps of files carrying time as Unix seconds (every file with unix_s)."""
+    ing = build_ingest(spark, folder)
+    lines = ing.data.join(ing.head, "file_id").where(F.array_contains("names", UNIX))
+    text = F.trim(F.try_element_at("fields", F.array_position("names", UNIX).cast("int")))
+    ts = F.when(text.rlike(r"^[+-]?\d{1,12}$"), from_micros(text.cast("long") * F.lit(MICROS_PER_SECOND)))
+    return lines.select("file_id", "line_no", ts.alias("ts"))
 
 
 def dedup_first_in_file(spark: SparkSession, folder: str) -> DataFrame:

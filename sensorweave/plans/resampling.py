@@ -247,7 +247,9 @@ def period_trend_statistics(spark: SparkSession, folder: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").alias("std"),
-        F.regr_slope("value", "_h").alias("slope_per_hour"),
+        F.when(
+            (F.count(F.lit(1)) >= 2) & (F.min("_h") < F.max("_h")), F.regr_slope("value", "_h")
+        ).alias("slope_per_hour"),
     )
 
 
