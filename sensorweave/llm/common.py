@@ -17,9 +17,14 @@ from sensorweave.session import materialize
 NUMBERING_PIECES = 1024
 
 
-def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``{folder}/{table}.parquet`` and bound the Arrow batches sent to Python."""
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the text batches that go to Python small enough for many tasks per machine."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
+def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``{folder}/{table}.parquet`` with bounded Arrow batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 

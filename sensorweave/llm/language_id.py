@@ -142,8 +142,6 @@ def labelled_windows(df: DataFrame, text: str, label: str, per_label: int) -> tu
     known = df.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text <> '' and label is not null")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     languages = sorted(counts)
-    if not languages:
-        raise ValueError("there is no labelled text to learn from")
     share = F.lit(0.0)
     for language, n in counts.items():
         share = F.when(F.col("label") == language, min(1.0, per_label / n)).otherwise(share)
@@ -202,3 +200,18 @@ def identify_documents(spark: SparkSession, folder: str, per_label: int = 1500)
     net = train(*labelled_windows(docs.where(~held_out), "text", "lang", per_label))
     found = docs.select("doc_id", held_out.alias("held_out"), predict_language(net, docs, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def keep_identified(df: DataFrame, text: str, label: str, least: float = 0.5, per_label: int = 1500) -> DataFrame:
+    """Rows whose text is in one of the languages labelled in ``df``.
+
+    Rows without a letter go, and so do rows where no language reaches the score
+    ``least``. Without any labelled text there is nothing to compare with, and every row
+    with a letter stays.
+    """
+    windows, labels, languages = labelled_windows(df, text, label, per_label)
+    if not languages:
+        return df.where(F.regexp_like(text, F.lit(r"\p{L}")))
+    net = train(windows, labels, languages)
+    found = df.withColumn("_language", predict_language(net, df, text))
+    return found.where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= least)).drop("_language")

@@ -298,6 +298,41 @@ def cut_spans(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def cut_repeated(df: DataFrame, row_id: str, text: str) -> DataFrame:
+    """The table with repeated passages cut from its texts; all rows and other columns stay.
+
+    A cut never splits a character: spans that start or end inside one are narrowed to
+    whole characters. Null texts stay null. Of rows with the same id, only the one whose
+    text hashes lowest takes part; the others, and rows without id, are left as they are.
+    """
+    order = W.partitionBy(row_id).orderBy(F.xxhash64(text))
+    rows = df.withColumn("_first", (F.row_number().over(order) == 1) & F.col(row_id).isNotNull())
+
+    @F.arrow_udf("string")
+    def left(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = [t and cut_spans(t.encode(), whole_characters(t.encode(), s)).decode() for t, s in zip(texts.to_pylist(), spans.to_pylist())]
+        return pa.array(out, pa.string())
+
+    taking = rows.where("_first")
+    spans = repeated_passages(taking, row_id, text).where("size(spans) > 0").select(F.col("doc").alias("_doc"), "spans")
+    found = rows.join(spans, F.col("_first") & (F.col(row_id) == F.col("_doc")), "left")
+    whole = F.when(F.col("spans").isNull(), F.col(text)).otherwise(left(text, "spans"))
+    return found.select(*[whole.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns])
+
+
+def whole_characters(text: bytes, spans: list[dict] | None) -> list[dict]:
+    """Spans narrowed to character borders, so that what is left is valid UTF-8."""
+    out = []
+    for span in spans or ():
+        a, b = span["from"], span["to"]
+        while a < b and text[a] & 0xC0 == 0x80:
+            a += 1
+        while b > a and b < len(text) and text[b] & 0xC0 == 0x80:
+            b -= 1
+        out.append({"from": a, "to": b})
+    return out
+
+
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes, removed bytes and hash of what is left of every document."""
     found = repeated_passages(read_corpus(spark, folder, "documents"), "doc_id", "text")
