@@ -158,7 +158,7 @@ def labelled_windows(df: DataFrame, text: str, label: str, per_label: int) -> tu
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in windows], pa.binary()), labels], ["window", "label"])
 
     sample = chosen.mapInArrow(pick, "window binary, label string").toPandas().sort_values(["label", "window"])
-    windows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(len(sample), -1).astype(np.int32)
+    windows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(len(sample), WINDOW + max(WIDTHS) - 1).astype(np.int32)
     return windows, np.searchsorted(languages, sample["label"]), languages
 
 

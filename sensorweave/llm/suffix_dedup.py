@@ -13,6 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -223,40 +224,60 @@ def _pieces(batches):
     """Text under every shared run. Windows of hot keys go one by one, under a key of their own ends."""
     for batch in batches:
         data, starts = text_buffer(batch["text"])
-        key, doc, start, piece, hot = [], [], [], [], []
-        for row, (low, runs) in enumerate(zip(starts[:-1], batch["runs"].to_pylist())):
-            seen, name = set(), batch["doc"][row].as_py()
-            for run in sorted(runs or (), key=lambda r: r["start"]):
-                at, count = run["start"], run["count"]
-                cuts = [(at, at + count + LENGTH - 1, run["key"])]
-                if run["hot"]:
-                    h = gram_hashes(data[low + at : low + at + count + LENGTH - 1])
-                    ends = (h[:count] ^ (h[LENGTH - GRAM :][:count] >> np.uint64(1))).view(np.int64).tolist()
-                    cuts = [(at + i, at + i + LENGTH, ends[i]) for i in range(count)]
-                for a, b, k in cuts:
-                    text = data[low + a : low + b].tobytes()
-                    # A later copy inside the same text is repeated anyway.
-                    if text not in seen:
-                        seen.add(text)
-                        key.append(k), doc.append(name), start.append(a), piece.append(text), hot.append(run["hot"])
-        arrays = [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int64())]
+        row, runs = flat_lists(batch["runs"])
+        order = np.lexsort((runs["start"], row))
+        row, runs = row[order], {name: values[order] for name, values in runs.items()}
+        begin = starts[row] + runs["start"]
+        end = begin + runs["count"] + LENGTH - 1
+        buffer, seen, last = data.tobytes(), set(), -1
+        at, key, piece, hot = [], [], [], []
+        for i, (r, a, b, k, h) in enumerate(zip(row.tolist(), begin.tolist(), end.tolist(), runs["key"].tolist(), runs["hot"].tolist())):
+            if r != last:
+                seen, last = set(), r
+            cuts = [(a, b, k)]
+            if h:
+                grams, n = gram_hashes(data[a:b]), b - a - LENGTH + 1
+                ends = (grams[:n] ^ (grams[LENGTH - GRAM :][:n] >> np.uint64(1))).view(np.int64).tolist()
+                cuts = [(a + j, a + j + LENGTH, e) for j, e in enumerate(ends)]
+            for x, y, k in cuts:
+                text = buffer[x:y]
+                # A later copy inside the same text is repeated anyway.
+                if text not in seen:
+                    seen.add(text)
+                    at.append((i, x)), key.append(k), piece.append(text), hot.append(h)
+        run, place = np.array(at, np.int64).reshape(-1, 2).T
+        doc = batch["doc"].take(pa.array(row[run]))
         yield pa.RecordBatch.from_arrays(
-            [*arrays, pa.array(piece, pa.binary()), pa.array(hot, pa.bool_())], ["key", "doc", "start", "piece", "hot"]
+            [pa.array(key, pa.int64()), doc, pa.array(place - starts[row[run]]), pa.array(piece, pa.binary()), pa.array(hot, pa.bool_())],
+            ["key", "doc", "start", "piece", "hot"],
         )
 
 
-def removed_spans(size: int, runs: list[dict], kept: list[dict]) -> np.ndarray:
-    """Maximal removed spans ``(from, to)`` of a text: bytes under a shared window that is not kept."""
-    change = np.zeros(size + 1, np.int32)
-    for sign, part in ((1, runs), (-1, kept)):
-        np.add.at(change, [r["start"] for r in part], sign)
-        np.add.at(change, [r["start"] + r["count"] for r in part], -sign)
+def flat_lists(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Row number and fields of all structs in a column of lists; null lists are empty."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    row, items = pc.list_parent_indices(column), pc.list_flatten(column)
+    fields = {f.name: items.field(f.name).to_numpy(zero_copy_only=False) for f in items.type}
+    return row.to_numpy().astype(np.int64), fields
+
+
+def removed_spans(starts: np.ndarray, runs: pa.Array, kept: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal removed spans of a batch of texts, as ``row, from, to``.
+
+    Removed are the bytes under every shared window that is not kept. ``starts`` tells where each text begins.
+    """
+    change = np.zeros(starts[-1] + 1, np.int32)
+    for sign, column in ((1, runs), (-1, kept)):
+        row, part = flat_lists(column)
+        begin = starts[row] + part["start"]
+        np.add.at(change, begin, sign)
+        np.add.at(change, begin + part["count"], -sign)
     repeated = np.flatnonzero(np.cumsum(change) > 0)
-    if not len(repeated):
-        return np.zeros((0, 2), np.int64)
-    first = np.append(True, np.diff(repeated) > LENGTH)
-    last = np.append(first[1:], True)
-    return np.stack([repeated[first], repeated[last] + LENGTH], axis=1)
+    row = np.searchsorted(starts, repeated, "right") - 1
+    fresh = np.append(True, (np.diff(repeated) > LENGTH) | (np.diff(row) > 0))[: len(repeated)]
+    first, last = repeated[fresh], repeated[np.append(fresh[1:], True)[: len(repeated)]]
+    return row[fresh], first - starts[row[fresh]], last + LENGTH - starts[row[fresh]]
 
 
 def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT) -> DataFrame:
@@ -266,7 +287,9 @@ def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT) ->
     """
     docs = df.select(F.col(row_id).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     runs = docs.mapInArrow(_runs, "key bigint, doc bigint, start bigint, count bigint")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", (F.col("n") > hot).alias("hot"))
+    # Written first, so that the join below can split the runs of a frequent key over several tasks.
+    counts = runs.groupBy("key").agg(F.count("*").alias("n"))
+    shared = materialize(counts.where("n > 1").select("key", (F.col("n") > hot).alias("hot")))
     run = F.struct(F.col("start").cast("int").alias("start"), F.col("count").cast("int").alias("count"), "key", "hot")
     listed = materialize(runs.join(shared, "key").groupBy("doc").agg(F.collect_list(run).alias("runs")))
 
@@ -285,9 +308,10 @@ def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT) ->
 
     @F.arrow_udf("array<struct<from: bigint, to: bigint>>")
     def spans(sizes: pa.Array, runs: pa.Array, kept: pa.Array) -> pa.Array:
-        rows = zip(sizes.to_pylist(), runs.to_pylist(), kept.to_pylist())
-        found = [[{"from": a, "to": b} for a, b in removed_spans(n, r or [], k or []).tolist()] for n, r, k in rows]
-        return pa.array(found, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))
+        starts = np.concatenate([[0], np.cumsum(sizes.to_numpy(), dtype=np.int64)])
+        row, begin, end = removed_spans(starts, runs, kept)
+        offsets = np.searchsorted(row, np.arange(len(sizes) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([begin, end], ["from", "to"]))
 
     return texts.join(kept, "doc", "left").select("doc", "text", spans(F.octet_length("text"), "runs", "kept").alias("spans"))
 
@@ -305,8 +329,10 @@ def cut_repeated(df: DataFrame, row_id: str, text: str) -> DataFrame:
     whole characters. Null texts stay null. Of rows with the same id, only the one whose
     text hashes lowest takes part; the others, and rows without id, are left as they are.
     """
+    usual = df.groupBy(row_id).count().where(F.col(row_id).isNull() | (F.col("count") > 1)).isEmpty()
     order = W.partitionBy(row_id).orderBy(F.xxhash64(text))
-    rows = df.withColumn("_first", (F.row_number().over(order) == 1) & F.col(row_id).isNotNull())
+    first = F.lit(True) if usual else (F.row_number().over(order) == 1) & F.col(row_id).isNotNull()
+    rows = df.withColumn("_first", first)
 
     @F.arrow_udf("string")
     def left(texts: pa.Array, spans: pa.Array) -> pa.Array:
