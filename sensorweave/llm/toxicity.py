@@ -126,8 +126,9 @@ def word_set(text: bytes, unusual: bool = True) -> tuple[set[bytes], set[bytes]]
         core = token.strip(EDGE)
         plain.add(core)
         # Signs at the edge may be letters too, as in "idi0t$" or "$cum".
-        if token.translate(None, PLAIN).strip(b".,;:?\"'") and len(token) <= LONGEST:
-            odd.update(form for form in (core, token.strip(b".,;:?\"'")) if DISGUISED.search(form))
+        wide = token.strip(b".,;:?\"'")
+        if len(wide) <= LONGEST and wide.translate(None, PLAIN):
+            odd.update(form for form in (core, wide) if DISGUISED.search(form))
     if unusual:
         odd.update(b"".join(run.split()) for run in SPACED.findall(text))
     plain.update([t[:STEM] + b"-" for t in plain])
@@ -210,7 +211,8 @@ def toxicity_score(model: ToxicityModel, df: DataFrame, text: str) -> Column:
                 if word not in restored:
                     clear = folded(restore(word, model.letters))
                     # A spaced-out run may hold several words.
-                    restored[word] = {w for form, w in alike.items() if form in clear}
+                    words = {w for form, w in alike.items() if form in clear}
+                    restored[word] = words | known & {w[:STEM] + b"-" for w in words}
                 found |= restored[word]
             out[row] += sum(model.weights[w] for w in sorted(found))
         return pa.array(1 / (1 + np.exp(-np.clip(out, -500, 500))))
