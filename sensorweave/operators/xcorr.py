@@ -56,7 +56,8 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
         F.avg("value").alias("_mr"), F.stddev_samp("value").alias("_sr")
     )
     ch_stats = paired.groupBy(*KEYS).agg(
-        F.avg("value").alias("_mc"), F.stddev_pop("value").alias("_sc"), F.count(F.lit(1)).alias("n")
+        F.avg("value").alias("_mc"), F.stddev_pop("value").alias("_sc"), F.count(F.lit(1)).alias("n"),
+        (F.min("value") == F.max("value")).alias("_flat"),
     )
     indexed = with_row_index(paired, keys=tuple(KEYS), idx="i")
     return (
@@ -66,7 +67,10 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
             *KEYS,
             "i",
             "n",
-            ((F.col("value") - F.col("_mc")) / (F.col("_sc") + F.lit(EPS))).alias("zc"),
+            # A constant channel is exactly zero, not the rounding error of its mean.
+            F.when(F.col("_flat"), F.lit(0.0))
+            .otherwise((F.col("value") - F.col("_mc")) / (F.col("_sc") + F.lit(EPS)))
+            .alias("zc"),
             ((F.col("ref") - F.col("_mr")) / (F.coalesce(F.col("_sr"), F.lit(float("nan"))) + F.lit(EPS))).alias(
                 "zr"
             ),

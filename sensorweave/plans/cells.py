@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorweave.functions.display import fixed
 from sensorweave.operators.cells import clean_cells
 from sensorweave.operators.frame import dense_frame, device_channels, with_row_index
+from sensorweave.operators.ranking import global_rank
 from sensorweave.sources.tables import read_table
 
 # DuckDB text shared by the reference SQL of the jobs: the clean cells of
@@ -193,27 +194,6 @@ def sort_by_reference_value(spark: SparkSession, folder: str) -> DataFrame:
     return global_rank(rows, "device_id", ["_null", "value", "ts"]).select("device_id", "rank", "ts", "value")
 
 
-def global_rank(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Add ``rank`` (1-based, BIGINT): position by ``order`` within ``key``.
-
-    Rows are range partitioned on (key, *order) and sorted within their
-    partition; a small table of per-(partition, key) row counts gives each
-    partition's starting offset for the key.  No window spans a whole key.
-    """
-    sorted_df = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    counts = tagged.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    w = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return (
-        tagged.join(offsets, [key, "_part"])
-        .withColumn("rank", (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("long"))
-        .drop("_part", "_mono", "_first", "_off")
-    )
-
-
 TRANSFORM_LOG_EXP_SQL = CELLS_CTE + """
 SELECT device_id, channel, ts,
        CASE WHEN value > 0 THEN ln(value) END AS ln_value,

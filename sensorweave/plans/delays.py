@@ -39,9 +39,10 @@ p AS (SELECT device_id, channel, ts, y, x,
              row_number() OVER (PARTITION BY device_id, channel ORDER BY ts) - 1 AS i,
              count(*) OVER (PARTITION BY device_id, channel) AS n,
              avg(y) OVER (PARTITION BY device_id, channel) AS mc,
-             stddev_pop(y) OVER (PARTITION BY device_id, channel) AS sc
+             stddev_pop(y) OVER (PARTITION BY device_id, channel) AS sc,
+             min(y) OVER (PARTITION BY device_id, channel) = max(y) OVER (PARTITION BY device_id, channel) AS flat
       FROM pairs),
-z AS (SELECT p.device_id, p.channel, p.i, p.n, (p.y - p.mc) / (p.sc + 1e-10) AS zc,
+z AS (SELECT p.device_id, p.channel, p.i, p.n, CASE WHEN p.flat THEN 0 ELSE (p.y - p.mc) / (p.sc + 1e-10) END AS zc,
              (p.x - rs.mr) / (rs.sr + 1e-10) AS zr FROM p JOIN rs USING (device_id)),
 lagc AS (SELECT a.device_id, a.channel, a.n, b.i - a.i AS k, sum(b.zc * a.zr) AS c
          FROM z a JOIN z b ON a.device_id = b.device_id AND a.channel = b.channel {lag_filter}

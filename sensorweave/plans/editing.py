@@ -3,6 +3,8 @@ calibration-set edits."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def rename_drop_reorder_columns(spark: SparkSession, folder: str) -> DataFrame:
     return edit_layout(layout.select("device_id", "column_name"), edits)
 
 
+#: Functions a user's formula may call.
+FORMULA_FUNCTIONS = frozenset(
+    "abs acos asin atan atan2 cbrt ceil coalesce cos cosh degrees exp floor greatest if least ln log log10 log2"
+    " mod nullif pi pow power radians round sign sin sinh sqrt tan tanh try_divide".split()
+)
+
+
 def check_formula(spark: SparkSession, formula: str) -> None:
     """Reject formula text that is not a Spark SQL expression in ``x`` alone.
 
@@ -48,6 +57,9 @@ def check_formula(spark: SparkSession, formula: str) -> None:
     formula naming another column or a table fails here.  Formulas are never
     evaluated as Python.
     """
+    used = {name.lower() for name in re.findall(r"([A-Za-z_]\w*)\s*\(", formula)}
+    if used - FORMULA_FUNCTIONS:
+        raise ValueError(f"formula uses functions that are not allowed: {sorted(used - FORMULA_FUNCTIONS)}")
     probe = spark.range(1).select(F.lit(1.0).alias("x"))
     try:
         probe.select(F.expr(formula)).schema

@@ -59,7 +59,7 @@ def parse_unix_seconds(spark: SparkSession, folder: str) -> DataFrame:
     ing = build_ingest(spark, folder)
     lines = ing.data.join(ing.head, "file_id").where(F.array_contains("names", UNIX))
     text = F.trim(F.try_element_at("fields", F.array_position("names", UNIX).cast("int")))
-    ts = F.when(text.rlike(r"^[+-]?\d{1,12}$"), from_micros(text.cast("long") * F.lit(MICROS_PER_SECOND)))
+    ts = F.when(text.rlike(r"^[+-]?\d+$"), from_micros(F.try_multiply(text.try_cast("long"), F.lit(MICROS_PER_SECOND))))
     return lines.select("file_id", "line_no", ts.alias("ts"))
 
 

@@ -181,7 +181,7 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("ts").alias("bucket_start"),
         "channel",
         "value",
-        F.when(F.col("value").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("observation_count"),
+        F.lit(1).cast("long").alias("observation_count"),
     )
     start = from_micros(F.floor(to_micros("ts") / F.col("_len")).cast("long") * F.col("_len"))
     aggs = {m: fn(F.col("value")) for m, fn in AGGREGATIONS.items()}

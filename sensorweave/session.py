@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Logger columns `T` and `t` are different columns.
+    "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON objects with a repeated member keep the last one, as JSON parsers do.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Runtime broadcast limit for join sides whose size AQE has measured.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }

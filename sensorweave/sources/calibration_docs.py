@@ -36,12 +36,24 @@ ENTRY_SCHEMA = (
 _NUMBER = re.compile(r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|inf|infinity)\s*$", re.IGNORECASE)
 
 
+def _reject_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _double(value: int | float) -> float:
+    """A JSON number as a double; integers beyond its range are infinite, as 1e999 is."""
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
+
+
 def number_of(value) -> float | None:
     """A JSON number as is, numeric text as its number, anything else None."""
     if isinstance(value, bool) or value is None:
         return None
     if isinstance(value, (int, float)):
-        v = float(value)
+        v = _double(value)
         return None if math.isnan(v) else v
     if isinstance(value, str) and _NUMBER.match(value):
         v = float(value.strip())
@@ -63,7 +75,7 @@ def normalize_doc(doc: str | None) -> tuple[bool, str | None, str | None]:
     if doc is None:
         return False, "missing document", None
     try:
-        obj = json.loads(doc)
+        obj = json.loads(doc, parse_constant=_reject_constant)
     except (ValueError, RecursionError) as exc:
         return False, f"invalid JSON: {exc.__class__.__name__}", None
     if not isinstance(obj, dict):

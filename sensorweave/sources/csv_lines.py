@@ -199,8 +199,8 @@ def line_times(data: DataFrame, modes: DataFrame, formats: Formats) -> DataFrame
     )
     unix_text = F.trim(_field(F.lit(UNIX)))
     unix_ts = F.when(
-        unix_text.rlike(r"^[+-]?\d{1,12}$"),
-        from_micros(unix_text.cast("long") * F.lit(MICROS_PER_SECOND)),
+        unix_text.rlike(r"^[+-]?\d+$"),
+        from_micros(F.try_multiply(unix_text.try_cast("long"), F.lit(MICROS_PER_SECOND))),
     )
     lines = lines.withColumn("_text", text).withColumn(
         "_set", parse_setting(F.col("_text"), F.col("ts_format"), F.col("custom_format"), formats.settings, formats.customs)

@@ -14,6 +14,7 @@ TABLES = (
     "csv_lines",
     "calibrations",
     "run_settings",
+    "plot_requests",
 )
 
 

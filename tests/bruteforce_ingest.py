@@ -134,7 +134,7 @@ def ingest(folder: str):
                     texts.append((n, None if a is None or b is None else f"{a} {b}", f))
                 elif mode == "unix":
                     u = get("unix_s")
-                    ok = u is not None and re.match(r"^\s*[+-]?\d{1,12}\s*$", u)
+                    ok = u is not None and re.match(r"^\s*[+-]?\d+\s*$", u)
                     texts.append((n, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(u)) if ok else None, f))
                 else:
                     texts.append((n, get(det), f))

@@ -16,6 +16,7 @@ VIEW_TABLES = (
     "csv_lines",
     "calibrations",
     "run_settings",
+    "plot_requests",
 )
 
 
