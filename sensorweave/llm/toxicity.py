@@ -135,32 +135,39 @@ def word_set(text: bytes, unusual: bool = True) -> tuple[set[bytes], set[bytes]]
     return plain, odd
 
 
-def distinct_texts(words: list[set[bytes]]) -> list[int]:
+def coded(texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes]]:
+    """Word lists as arrays of word numbers, and the word behind each number."""
+    numbers: dict[bytes, int] = {}
+    rows = [np.array([numbers.setdefault(w, len(numbers)) for w in bytes(t).split()], np.int32) for t in texts]
+    return rows, list(numbers)
+
+
+def distinct_texts(rows: list[np.ndarray], words: list[bytes]) -> list[int]:
     """Rows left when texts that share their three lowest word hashes count once, as most near copies do."""
-    sketch = [tuple(sorted(map(zlib.crc32, w))[:3]) for w in words]
+    hashes = np.array([zlib.crc32(w) for w in words], np.int64)
+    sketch = [tuple(np.sort(hashes[row])[:3].tolist()) for row in rows]
     return sorted({key: row for row, key in enumerate(sketch)}.values())
 
 
-def fit(words: list[set[bytes]], toxic: np.ndarray, prior: float, keep: float = 25.0) -> tuple[dict[bytes, float], float]:
+def fit(
+    texts: list[np.ndarray], words: list[bytes], toxic: np.ndarray, prior: float, keep: float = 25.0
+) -> tuple[dict[bytes, float], float]:
     """Logistic regression on word presence; words enter if their chi-square with the label exceeds ``keep``.
 
-    ``prior`` is the share of toxic rows among all labelled rows, to which the intercept is moved.
+    ``texts`` holds the distinct word numbers of each row. ``prior`` is the share of toxic
+    rows among all labelled rows, to which the intercept is moved.
     """
-    seen: dict[bytes, list[int]] = {}
-    for row, found in enumerate(words):
-        for word in found:
-            seen.setdefault(word, []).append(row)
-    n, positive = len(words), toxic.sum()
-    chosen = {}
-    for word, rows in seen.items():
-        both = toxic[rows].sum()
-        expected = len(rows) * positive / n
-        spread = expected * (1 - positive / n) * (1 - len(rows) / n)
-        if len(rows) >= 5 and (both - expected) ** 2 > keep * max(spread, 1e-9):
-            chosen[word] = np.array(rows)
-    order = sorted(chosen)
-    row = np.concatenate([chosen[w] for w in order]) if order else np.zeros(0, np.int64)
-    column = np.repeat(np.arange(len(order)), [len(chosen[w]) for w in order])
+    n, positive = len(texts), toxic.sum()
+    column = np.concatenate([np.zeros(0, np.int32), *texts])
+    row = np.repeat(np.arange(n), [len(t) for t in texts])
+    seen = np.bincount(column, minlength=len(words))
+    both = np.bincount(column, toxic[row], minlength=len(words))
+    expected = seen * positive / max(n, 1)
+    spread = expected * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1))
+    chosen = np.flatnonzero((seen >= 5) & ((both - expected) ** 2 > keep * np.maximum(spread, 1e-9)))
+    inside = np.isin(column, chosen)
+    row, column = row[inside], np.searchsorted(chosen, column[inside])
+    order = [words[c] for c in chosen]
     weight, bias = np.zeros(len(order)), 0.0
     # Start near the optimum's scale and descend with a step per word.
     rate = 4.0 / np.maximum(np.bincount(column, minlength=len(order)), 1)
@@ -187,10 +194,11 @@ def learn_toxicity(labelled: DataFrame, corpus: DataFrame, text: str, label: str
             yield pa.RecordBatch.from_arrays([pa.array(plain, pa.binary()), batch["label"].cast(pa.int64())], ["words", "label"])
 
     sample = chosen.mapInArrow(distinct_words, "words binary, label bigint").toPandas().sort_values(["label", "words"])
-    words, toxic = [set(bytes(w).split()) for w in sample["words"]], sample["label"].to_numpy(np.float64)
-    rows = distinct_texts(words)
+    toxic = sample["label"].to_numpy(np.float64)
+    texts, words = coded(sample["words"])
+    rows = distinct_texts(texts, words)
     prior = counts.get(1, 0) / max(sum(counts.values()), 1)
-    weights, intercept = fit([words[r] for r in rows], toxic[rows], prior)
+    weights, intercept = fit([texts[r] for r in rows], words, toxic[rows], prior)
     return ToxicityModel(weights, intercept, letter_model(corpus, text))
 
 
