@@ -61,8 +61,10 @@ def windowed(
     ``columns`` receives the window spec ordered by ``idx`` and partitioned
     by ``keys`` and block; the frame (``rowsBetween``) is set by the caller,
     which may also use ``lag``/``lead`` up to the halo sizes.  Positions must
-    be consecutive within ``keys`` (a dense frame).
+    be consecutive within ``keys`` (a dense frame).  Blocks grow with windows
+    that are longer than a block.
     """
+    block_rows = max(block_rows, 2 * (before + after))
     halo = with_halo(df, idx, before, after, block_rows)
     w = Window.partitionBy(*keys, "_hblk").orderBy(idx)
     return halo.withColumns(columns(w)).where("_home").drop("_hblk", "_home")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorweave.operators.ordered import windowed
+from sensorweave.operators.ordered import BLOCK_ROWS, windowed
 
 KEYS = ("device_id", "channel")
 
@@ -32,6 +35,32 @@ def rolling_mean(dense: DataFrame, w: int = 10, out: str = "smoothed") -> DataFr
     return windowed(dense, KEYS, "idx", before, after, cols)
 
 
+def rolling_mean_by(dense: DataFrame, keys: Sequence[str], w: str) -> DataFrame:
+    """(*keys, idx, smoothed): centred rolling means over as many rows as column ``w`` names.
+
+    ``w`` holds one width of at least 2 per key. The mean is NULL unless all ``w`` cells
+    are known; equal cells give exactly their value. Rows are dealt in blocks that grow
+    with the window and hold the rows their windows reach.
+    """
+    width, i = F.col(w), F.col("idx")
+    back, block = F.floor(width / 2), F.greatest(F.lit(BLOCK_ROWS), 2 * width)
+    reached = F.sequence(
+        F.greatest(F.floor((i - (width - 1 - back)) / block), F.lit(0)), F.floor((i + back) / block)
+    )
+    rows = dense.select(*keys, "idx", "value", width.alias("_w"), F.explode(reached).alias("_block")).withColumn(
+        "_home", F.floor(i / F.greatest(F.lit(BLOCK_ROWS), 2 * F.col("_w"))) == F.col("_block")
+    )
+
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        size = int(pdf["_w"].iat[0])
+        pdf["smoothed"] = pdf["value"].rolling(size).mean().shift(size // 2 - size + 1)
+        return pdf.loc[pdf["_home"], [*keys, "idx", "smoothed"]]
+
+    schema = ", ".join(f"{k} {t}" for k, t in dense.select(*keys, "idx").dtypes)
+    return rows.groupBy(*keys, "_block").applyInPandas(smooth, f"{schema}, smoothed double")
+
+
 def row_difference(dense: DataFrame, value: str = "value", out: str = "diff") -> DataFrame:
     """value[i] - value[i-1]; NULL at the first row or when either is NULL."""
     return windowed(dense, KEYS, "idx", 1, 0, lambda spec: {out: F.col(value) - F.lag(value, 1).over(spec)})

@@ -11,9 +11,9 @@ Definitions (per device and non-reference channel):
 
 Two evaluation strategies:
 
-``bounded_lags``  lags |k| <= max_lag.  Products zr[i] * zc[i+k] come from
-    lead/lag windows over blocks of the packed series with a halo of
-    ``max_lag`` rows, then partial sums per lag.  Linear in n, JVM only.
+``bounded_lags``  lags |k| <= max_lag.  One numpy correlation per block of the
+    packed series, whose zc reach ``max_lag`` rows into the neighbouring blocks,
+    then a sum over the blocks per lag.  Linear in n.
 
 ``full_lags``     every lag -(n-1) .. n-1.  c is computed as
     IFFT(FFT(zc) * conj(FFT(zr))) over a zero-padded length N >= 2n - 1
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweave.operators.frame import with_row_index
-from sensorweave.operators.ordered import windowed
+from sensorweave.operators.ordered import BLOCK_ROWS, with_halo
 
 # The FFT steps run in Python workers; ship this module's code with the
 # tasks so executors need not have the package installed.
@@ -53,7 +53,9 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
     ``ref_cells``: (device_id, value) of every known reference cell.
     """
     ref_stats = ref_cells.groupBy("device_id").agg(
-        F.avg("value").alias("_mr"), F.stddev_samp("value").alias("_sr")
+        F.avg("value").alias("_mr"),
+        F.stddev_samp("value").alias("_sr"),
+        (F.min("value") == F.max("value")).alias("_steady"),
     )
     ch_stats = paired.groupBy(*KEYS).agg(
         F.avg("value").alias("_mc"), F.stddev_pop("value").alias("_sc"), F.count(F.lit(1)).alias("n"),
@@ -67,13 +69,13 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
             *KEYS,
             "i",
             "n",
-            # A constant channel is exactly zero, not the rounding error of its mean.
+            # Constant series are exactly zero, not the rounding error of their mean.
             F.when(F.col("_flat"), F.lit(0.0))
             .otherwise((F.col("value") - F.col("_mc")) / (F.col("_sc") + F.lit(EPS)))
             .alias("zc"),
-            ((F.col("ref") - F.col("_mr")) / (F.coalesce(F.col("_sr"), F.lit(float("nan"))) + F.lit(EPS))).alias(
-                "zr"
-            ),
+            F.when(F.col("_steady"), F.lit(0.0))
+            .otherwise((F.col("ref") - F.col("_mr")) / (F.col("_sr") + F.lit(EPS)))
+            .alias("zr"),
         )
     )
 
@@ -114,26 +116,27 @@ def _finish(best: DataFrame, all_channels: DataFrame) -> DataFrame:
 
 def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
     """(device_id, channel, n, k, c) for |k| <= min(max_lag, n - 1)."""
-    lags = list(range(-max_lag, max_lag + 1))
-
-    def cols(w):
-        out = {}
-        for k in lags:
-            other = F.lead("zc", k).over(w) if k > 0 else F.lag("zc", -k).over(w) if k < 0 else F.col("zc")
-            out[f"_p{k + max_lag}"] = F.col("zr") * other
-        return out
-
-    prods = windowed(z.where(F.col("n") >= MIN_COMMON), KEYS, "i", max_lag, max_lag, cols)
-    sums = prods.groupBy(*KEYS, "n").agg(
-        F.array(*[F.coalesce(F.sum(f"_p{k + max_lag}"), F.lit(0.0)) for k in lags]).alias("_c")
+
+    def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        home = pdf["_home"].to_numpy()
+        if not home.any():
+            return pd.DataFrame(columns=[*KEYS, "n", "k", "c"])
+        i = pdf["i"].to_numpy()
+        start, end = i[home].min(), i[home].max() + 1
+        zr = np.zeros(end - start)
+        zr[i[home] - start] = pdf["zr"].to_numpy()[home]
+        zc = np.zeros(end - start + 2 * max_lag)
+        zc[i - start + max_lag] = pdf["zc"].to_numpy()
+        c = np.correlate(zc, zr, "valid")
+        return _frame(pdf, n=np.repeat(pdf["n"].iat[0], len(c)), k=np.arange(-max_lag, max_lag + 1), c=c)
+
+    blocks = with_halo(
+        z.where(F.col("n") >= MIN_COMMON), "i", max_lag, max_lag, max(BLOCK_ROWS, 4 * max_lag)
     )
-    return sums.select(
-        *KEYS,
-        "n",
-        F.posexplode("_c").alias("_pos", "c"),
-    ).select(*KEYS, "n", (F.col("_pos") - max_lag).cast("long").alias("k"), "c").where(
-        F.abs(F.col("k")) <= F.col("n") - 1
+    sums = blocks.groupBy(*KEYS, "_hblk").applyInPandas(
+        block_sums, "device_id long, channel string, n long, k long, c double"
     )
+    return sums.where(F.abs("k") < F.col("n")).groupBy(*KEYS, "n", "k").agg(F.sum("c").alias("c"))
 
 
 # ---------------------------------------------------------------- full range

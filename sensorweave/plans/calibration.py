@@ -20,6 +20,7 @@ from sensorweave.functions.names import (
     unit_of,
 )
 from sensorweave.operators.calibrate import (
+    INSUFFICIENT_DATA,
     READY,
     altitude_from_pressure,
     apply_factor,
@@ -33,6 +34,7 @@ from sensorweave.operators.calibrate import (
     wind_height_factor,
 )
 from sensorweave.operators.compare import pairs, reference_targets, reference_values
+from sensorweave.operators.polynomials import fit_polynomial
 from sensorweave.plans.cells import CELLS_CTE, cells_of
 from sensorweave.plans.comparison import PAIRS_CTE
 from sensorweave.plans.series import non_reference
@@ -105,6 +107,19 @@ def polynomial_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return fit_quadratic(p, targets)
 
 
+def polynomial_calibration_third_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Third-order polynomial mapping each channel onto its reference."""
+    _, p, targets = _fit_inputs(spark, folder)
+    a = F.col("coefficients")
+    return fit_polynomial(p, targets, 3).select(
+        *KEYS,
+        "n_points",
+        *[a[i].alias(f"a{3 - i}") for i in range(4)],
+        "r_squared",
+        F.when(a.isNotNull(), F.lit(READY)).otherwise(F.lit(INSUFFICIENT_DATA)).alias("status"),
+    )
+
+
 CALIBRATION_REPORT_SQL = _FIT_CTE + """
 , f AS (SELECT device_id, channel, n_points,
                CASE WHEN status = 'Ready' THEN m END AS slope, CASE WHEN status = 'Ready' THEN b END AS off,

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorweave.functions.timecols import MICROS_PER_HOUR, floor_to
 from sensorweave.operators.calibrate import apply_linear
+from sensorweave.operators.compare import pairs
+from sensorweave.plans.calibration import ready_fits
 from sensorweave.plans.cells import cells_of
 from sensorweave.sources.calibration_docs import (
+    PARAM_ORDER,
     applicable,
     current_sets,
     is_applicable,
@@ -128,3 +131,77 @@ def calibration_rejected_docs(spark: SparkSession, folder: str) -> DataFrame:
 def calibrated_channels_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Per device: how many channels its current loaded calibration set calibrates."""
     return calibrated_channel_counts(cells_of(spark, folder), calibration_sets(spark, folder))
+
+
+#: Quality of a fit, saved with its entry; the import passes over it.
+FIT_DETAILS = ("r_squared", "n_points", "formula")
+
+
+def with_calculated(sets: DataFrame, fits: DataFrame) -> DataFrame:
+    """Loaded sets with every fitted channel's entry replaced or added as a whole.
+
+    ``calculated`` marks the entries that come from ``fits``.
+    """
+    calculated = fits.select(
+        "device_id",
+        F.col("channel").alias("column_name"),
+        F.lit("Linear Regression").alias("method"),
+        "slope",
+        "offset",
+        "status",
+        *FIT_DETAILS,
+        F.lit(True).alias("calculated"),
+    )
+    keys = ["device_id", "column_name"]
+    kept = sets.join(calculated.select(*keys), keys, "left_anti").withColumn("calculated", F.lit(False))
+    return kept.unionByName(calculated, allowMissingColumns=True).select(
+        *keys, *PARAM_ORDER, *FIT_DETAILS, "calculated"
+    )
+
+
+def merged_calibrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's loaded calibration set with the fits onto its reference merged in."""
+    fits = ready_fits(cells_of(spark, folder), read_table(spark, folder, "devices"))
+    return with_calculated(calibration_sets(spark, folder), fits)
+
+
+def store_calculated_calibrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The calibration sets to save after fitting every channel onto its reference."""
+    return merged_calibrations(spark, folder).select(
+        "device_id", "column_name", "method", "slope", "offset", "gain", "temp_column", "temp_coeff", "ref_temp",
+        "correction_factor", "status", "calculated",
+    )
+
+
+def run_store_calculated(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Write the merged sets, one JSON document per device, and the rejected documents."""
+    paths = {name: os.path.join(out_dir, name) for name in ("documents", "rejected")}
+    write_calibration_json(
+        set_documents(merged_calibrations(spark, folder), (*PARAM_ORDER, *FIT_DETAILS)), paths["documents"]
+    )
+    calibration_rejected_docs(spark, folder).write.mode("errorifexists").parquet(paths["rejected"])
+    return paths
+
+
+def effect_report(paired: DataFrame, sets: DataFrame) -> DataFrame:
+    """Mean and root mean square error against the reference, before and after calibration."""
+    before = F.col("value") - F.col("ref")
+    after = F.col("value") * F.col("slope") + F.col("offset") - F.col("ref")
+    return (
+        paired.join(applicable(sets), ["device_id", "channel"])
+        .groupBy("device_id", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("n_pairs"),
+            F.avg(before).alias("bias_before"),
+            F.avg(after).alias("bias_after"),
+            F.sqrt(F.avg(before * before)).alias("rmse_before"),
+            F.sqrt(F.avg(after * after)).alias("rmse_after"),
+        )
+        .withColumn("improved", F.col("rmse_after") < F.col("rmse_before"))
+    )
+
+
+def calibration_effect_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each loaded calibration brings its channel closer to the reference."""
+    paired = pairs(cells_of(spark, folder), read_table(spark, folder, "devices"))
+    return effect_report(paired, calibration_sets(spark, folder))

@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.operators.cells import clean_cells, distinct_readings
-from sensorweave.operators.compare import regression_table, with_reference
+from sensorweave.operators.compare import pairs, reference_targets, reference_values, regression_table, with_reference
 from sensorweave.operators.quality import removed_outliers
-from sensorweave.operators.xcorr import delays, standardized_pairs
+from sensorweave.operators.xcorr import MIN_COMMON, delays, full_lags, standardized_pairs
 from sensorweave.plans.cells import missing_summary
 from sensorweave.plans.comparison import PAIRS_CTE
+from sensorweave.session import materialize
 from sensorweave.sources.tables import read_table
 
 KEYS = ["device_id", "channel"]
 
 
+def standardized(cells: DataFrame, devices: DataFrame) -> DataFrame:
+    """Standardised channel and reference values at common times, stored for several uses."""
+    ref_cells = reference_values(cells, devices, "value").where(F.col("value").isNotNull())
+    return materialize(standardized_pairs(pairs(cells, devices), ref_cells.select("device_id", "value")))
+
+
 def channel_delays(cells: DataFrame, devices: DataFrame, max_lag: int | None = None) -> DataFrame:
     """Delay of every non-reference channel of devices with a known reference."""
-    rel = with_reference(cells, devices)
-    paired = rel.where(F.col("value").isNotNull() & F.col("ref").isNotNull())
-    refs = devices.where(F.col("reference_channel").isNotNull()).select(
-        "device_id", F.col("reference_channel").alias("channel")
-    )
-    ref_cells = cells.join(refs, KEYS).where(F.col("value").isNotNull()).select("device_id", "value")
-    z = standardized_pairs(paired, ref_cells)
-    counts = paired.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    all_channels = rel.select(*KEYS).distinct().join(counts, KEYS, "left")
-    return delays(z, all_channels, max_lag)
+    z = standardized(cells, devices)
+    counts = z.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return delays(z, reference_targets(cells, devices).select(*KEYS).join(counts, KEYS, "left"), max_lag)
 
 
 # Reference SQL: direct sums over every pair of common positions.
 _DELAY_SQL = PAIRS_CTE + """
-, rs AS (SELECT c.device_id, avg(c.value) AS mr, stddev_samp(c.value) AS sr
+, rs AS (SELECT c.device_id, avg(c.value) AS mr, stddev_samp(c.value) AS sr, min(c.value) = max(c.value) AS steady
          FROM cells c JOIN refd ON refd.device_id = c.device_id AND c.channel = refd.ref_name
          WHERE c.value IS NOT NULL GROUP BY c.device_id),
 p AS (SELECT device_id, channel, ts, y, x,
@@ -43,7 +43,7 @@ p AS (SELECT device_id, channel, ts, y, x,
              min(y) OVER (PARTITION BY device_id, channel) = max(y) OVER (PARTITION BY device_id, channel) AS flat
       FROM pairs),
 z AS (SELECT p.device_id, p.channel, p.i, p.n, CASE WHEN p.flat THEN 0 ELSE (p.y - p.mc) / (p.sc + 1e-10) END AS zc,
-             (p.x - rs.mr) / (rs.sr + 1e-10) AS zr FROM p JOIN rs USING (device_id)),
+             CASE WHEN rs.steady THEN 0 ELSE (p.x - rs.mr) / (rs.sr + 1e-10) END AS zr FROM p JOIN rs USING (device_id)),
 lagc AS (SELECT a.device_id, a.channel, a.n, b.i - a.i AS k, sum(b.zc * a.zr) AS c
          FROM z a JOIN z b ON a.device_id = b.device_id AND a.channel = b.channel {lag_filter}
          WHERE a.n >= 10 GROUP BY ALL),
@@ -76,6 +76,20 @@ def sensor_delays(spark: SparkSession, folder: str) -> DataFrame:
     return channel_delays(cells, read_table(spark, folder, "devices"))
 
 
+DELAY_LAG_PROFILE_SQL = _DELAY_SQL.format(lag_filter="") + """
+SELECT device_id, channel, k AS lag, n AS n_common, c, c / n AS c_norm FROM lagc
+"""
+
+
+def delay_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each channel with its reference at every lag, to judge how clear a delay is."""
+    cells = clean_cells(read_table(spark, folder, "readings"))
+    z = standardized(cells, read_table(spark, folder, "devices")).where(F.col("n") >= MIN_COMMON)
+    return full_lags(z).select(
+        *KEYS, F.col("k").alias("lag"), F.col("n").alias("n_common"), "c", (F.col("c") / F.col("n")).alias("c_norm")
+    )
+
+
 def bounded_delays(cells: DataFrame, devices: DataFrame, max_lag: int = 50) -> DataFrame:
     """Delays restricted to |lag| <= max_lag, with the bound and a hit flag."""
     d = channel_delays(cells, devices, max_lag)

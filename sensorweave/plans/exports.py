@@ -17,21 +17,25 @@ def quote_name(name: Column) -> Column:
     return F.when(needs, F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(name)
 
 
-def device_csv_lines(cells: DataFrame) -> DataFrame:
+def device_csv_lines(cells: DataFrame, last: str | None = None) -> DataFrame:
     """(device_id, _k, ts, line): header (_k = 0) and one line per frame row.
 
+    ``last`` names a column of ``cells``, equal in all cells of a row, to write last.
+
     Values are written with Java's shortest round-trip double text, so the
     files read back to the same doubles; a missing cell is an empty field.
     """
+    extra = [last] if last else []
     chans = device_channels(cells)
     header = chans.select(
         "device_id",
         F.lit(0).alias("_k"),
         F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.concat_ws(",", F.lit("ts"), F.concat_ws(",", F.transform("channels", quote_name))).alias("line"),
+        F.concat_ws(",", F.lit("ts"), F.concat_ws(",", F.transform("channels", quote_name)), *[F.lit(c) for c in extra]).alias("line"),
     )
     per_ts = cells.groupBy("device_id", "ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("channel", "value"))).alias("_v")
+        F.map_from_entries(F.collect_list(F.struct("channel", "value"))).alias("_v"),
+        *[F.max(c).cast("string").alias(c) for c in extra],
     )
     values = F.transform(
         "channels", lambda c: F.coalesce(F.try_element_at("_v", c).cast("string"), F.lit(""))
@@ -40,7 +44,7 @@ def device_csv_lines(cells: DataFrame) -> DataFrame:
         "device_id",
         F.lit(1).alias("_k"),
         "ts",
-        F.concat_ws(",", F.date_format("ts", TS_TEXT), F.concat_ws(",", values)).alias("line"),
+        F.concat_ws(",", F.date_format("ts", TS_TEXT), F.concat_ws(",", values), *extra).alias("line"),
     )
     return header.unionByName(rows)
 
@@ -55,14 +59,14 @@ def csv_summary(cells: DataFrame) -> DataFrame:
     )
 
 
-def write_device_csv(cells: DataFrame, out_dir: str) -> DataFrame:
+def write_device_csv(cells: DataFrame, out_dir: str, last: str | None = None) -> DataFrame:
     """Write ``device_id=<id>/part-*.txt`` under ``out_dir``: one CSV file per device.
 
     A file must be written in order by one writer, so each device's lines
     go to one task (sorted there with a spilling external sort).  Returns
     the summary rows.
     """
-    lines = device_csv_lines(cells)
+    lines = device_csv_lines(cells, last)
     (
         lines.repartition("device_id")
         .sortWithinPartitions("device_id", "_k", "ts")

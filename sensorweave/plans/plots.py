@@ -10,10 +10,33 @@ from sensorweave.functions.timecols import MICROS_PER_HOUR, floor_to, from_micro
 from sensorweave.operators.compare import pairs, regression_table
 from sensorweave.operators.frame import dense_frame, device_channels
 from sensorweave.operators.ordered import with_neighbours
+from sensorweave.operators.series import min_max_scale, rolling_mean_by
 from sensorweave.plans.cells import CELLS_CTE, cells_of
 from sensorweave.plans.comparison import PAIRS_CTE
+from sensorweave.session import materialize
 from sensorweave.sources.tables import read_table
 
+
+def plotted_rows(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Frame rows of the channels each plot request chose, with the request's settings.
+
+    ``position`` counts the chosen channels from 1, ``_chosen`` is their number.
+    """
+    known = device_channels(cells).withColumnRenamed("channels", "_known")
+    chosen = F.array_distinct(F.filter("channels", lambda c: F.array_contains("_known", c)))
+    plots = (
+        requests.join(known, "device_id")
+        .withColumn("_names", chosen)
+        .select(
+            "plot_id", "device_id", "plot_kind", "normalize", "rolling_window",
+            F.size("_names").alias("_chosen"), F.posexplode("_names").alias("_pos", "channel"),
+        )
+        .withColumn("position", F.col("_pos") + 1)
+    )
+    wanted = plots.groupBy("device_id").agg(F.collect_set("channel").alias("channels"))
+    return dense_frame(cells, channels=wanted).join(plots, ["device_id", "channel"])
+
+
 TIMESERIES_PLOT_DATA_SQL = CELLS_CTE + """
 , fr AS (SELECT device_id, ts, row_number() OVER (PARTITION BY device_id ORDER BY ts) - 1 AS row_no
          FROM (SELECT DISTINCT device_id, ts FROM cells)),
@@ -33,23 +56,63 @@ def timeseries_plot_data(spark: SparkSession, folder: str) -> DataFrame:
 
     Names that the device lacks are ignored, and a repeated name counts once.
     """
-    cells = cells_of(spark, folder)
     requests = read_table(spark, folder, "plot_requests").where("plot_kind = 'Time Series'")
-    known = device_channels(cells)
-    chosen = F.array_distinct(F.filter("p.channels", lambda c: F.array_contains("k.channels", c)))
-    plots = (
-        requests.alias("p")
-        .join(known.alias("k"), "device_id")
-        .select("plot_id", "device_id", F.posexplode(chosen).alias("_pos", "channel"))
-        .withColumn("position", F.col("_pos") + 1)
-    )
-    wanted = plots.groupBy("device_id").agg(F.collect_set("channel").alias("channels"))
-    frame = dense_frame(cells, channels=wanted)
-    return frame.join(plots, ["device_id", "channel"]).select(
+    return plotted_rows(cells_of(spark, folder), requests).select(
         "plot_id", "channel", "position", "ts", F.col("idx").cast("long").alias("row_no"), "value"
     )
 
 
+AXIS_PLOT_DATA_SQL = CELLS_CTE + """
+, fr AS (SELECT device_id, ts, row_number() OVER (PARTITION BY device_id ORDER BY ts) - 1 AS i
+         FROM (SELECT DISTINCT device_id, ts FROM cells)),
+req AS (SELECT * FROM plot_requests WHERE plot_kind IN ('Separate Subplots', 'Single Plot', 'Dual Y-Axis')),
+named AS (SELECT plot_id, device_id, unnest(channels) AS channel, unnest(range(len(channels))) AS place FROM req),
+chosen AS (SELECT plot_id, device_id, channel, min(place) AS place FROM named
+           WHERE (device_id, channel) IN (SELECT device_id, channel FROM cells) GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY plot_id ORDER BY place) AS position,
+             count(*) OVER (PARTITION BY plot_id) AS n FROM chosen),
+d AS (SELECT p.plot_id, p.channel, p.position, p.n, fr.i, fr.ts, c.value AS raw, req.plot_kind, req.normalize,
+             req.rolling_window AS w
+      FROM p JOIN req USING (plot_id) JOIN fr ON fr.device_id = p.device_id
+      LEFT JOIN cells c ON c.device_id = fr.device_id AND c.ts = fr.ts AND c.channel = p.channel),
+m AS (SELECT a.plot_id, a.channel, a.i,
+             CASE WHEN count(b.raw) = a.w THEN CASE WHEN min(b.raw) = max(b.raw) THEN min(b.raw) ELSE avg(b.raw) END END AS v
+      FROM d a JOIN d b ON a.plot_id = b.plot_id AND a.channel = b.channel
+                       AND b.i BETWEEN a.i - a.w // 2 AND a.i - a.w // 2 + a.w - 1
+      WHERE a.w >= 2 GROUP BY a.plot_id, a.channel, a.i, a.w),
+s AS (SELECT d.*, CASE WHEN d.w >= 2 THEN m.v ELSE d.raw END AS v FROM d LEFT JOIN m USING (plot_id, channel, i)),
+r AS (SELECT *, min(v) OVER c AS lo, max(v) OVER c AS hi FROM s WINDOW c AS (PARTITION BY plot_id, channel))
+SELECT plot_id, channel, CAST(position AS INTEGER) AS position,
+       CASE WHEN plot_kind = 'Dual Y-Axis' AND position > (n + 1) // 2 THEN 'right' ELSE 'left' END AS axis, ts, raw,
+       CASE WHEN NOT normalize THEN v WHEN hi > lo THEN (v - lo) / (hi - lo) END AS value
+FROM r
+"""
+
+
+def axis_plot_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen channels of subplot, single-axis and dual-axis plots, smoothed and scaled as requested.
+
+    A dual-axis plot draws the first half of its channels on the left axis.
+    """
+    kinds = ["Separate Subplots", "Single Plot", "Dual Y-Axis"]
+    requests = read_table(spark, folder, "plot_requests").where(F.col("plot_kind").isin(kinds))
+    keys = ["plot_id", "channel"]
+    rows = materialize(plotted_rows(cells_of(spark, folder), requests))
+    smoothed = rolling_mean_by(rows.where("rolling_window >= 2"), keys, "rolling_window")
+    values = rows.join(smoothed, [*keys, "idx"], "left").withColumn(
+        "_value", F.when(F.col("rolling_window") >= 2, F.col("smoothed")).otherwise(F.col("value"))
+    )
+    right = (F.col("plot_kind") == "Dual Y-Axis") & (F.col("position") > F.ceil(F.col("_chosen") / 2))
+    return min_max_scale(values, "_value", "_scaled", keys).select(
+        *keys,
+        "position",
+        F.when(right, "right").otherwise("left").alias("axis"),
+        "ts",
+        F.col("value").alias("raw"),
+        F.when(F.col("normalize"), F.col("_scaled")).otherwise(F.col("_value")).alias("value"),
+    )
+
+
 REFERENCE_SCATTER_PAIRS_SQL = PAIRS_CTE + """
 , reg AS (SELECT device_id, channel, count(*) AS n, min(x) < max(x) AS varies,
                  regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept

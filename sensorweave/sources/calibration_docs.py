@@ -14,6 +14,7 @@ import json
 import math
 import re
 import sys
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -143,14 +144,14 @@ def current_sets(parsed: DataFrame) -> DataFrame:
     )
 
 
-def set_documents(sets: DataFrame) -> DataFrame:
+def set_documents(sets: DataFrame, names: Sequence[str] = PARAM_ORDER) -> DataFrame:
     """(device_id, doc, n_entries): each device's set as one JSON object.
 
-    Null parameters are left out of the member objects.  A device's entries
+    ``names`` are the parameters written.  Null parameters are left out of the member objects.  A device's entries
     are gathered into one row; a calibration set is bounded by the device's
     channel count.
     """
-    params = F.struct(*[F.col(p) for p in PARAM_ORDER])
+    params = F.struct(*[F.col(p) for p in names])
     grouped = sets.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", params))).alias("_m"),
         F.count(F.lit(1)).alias("n_entries"),
