@@ -69,13 +69,15 @@ def fit_origin(pairs: DataFrame, targets: DataFrame, x: str = "value", y: str =
     """y = slope * x through the origin; R squared = 1 - SSE / SST (1 if SST = 0)."""
     sxx = F.sum(F.col(x) * F.col(x))
     sxy = F.sum(F.col(x) * F.col(y))
-    syy = F.sum(F.col(y) * F.col(y))
     g = pairs.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         sxx.alias("_sxx"),
         sxy.alias("_sxy"),
-        syy.alias("_syy"),
-        (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"),
+        F.avg(x).alias("_mx"),
+        F.avg(y).alias("_my"),
+        F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_cxy"),
     )
     t = targets.select(*KEYS).join(g, KEYS, "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
@@ -85,8 +87,11 @@ def fit_origin(pairs: DataFrame, targets: DataFrame, x: str = "value", y: str =
         .otherwise(F.lit(READY))
     )
     m = F.col("_sxy") / F.col("_sxx")
-    sse = F.col("_syy") - 2 * m * F.col("_sxy") + m * m * F.col("_sxx")
-    r2 = F.when(F.col("_sst") == 0, F.lit(1.0)).otherwise(1 - sse / F.col("_sst"))
+    # Mean squared residual from spreads around the means: plain sums of squares lose
+    # the digits of channels that vary little around a large value.
+    offset = F.col("_my") - m * F.col("_mx")
+    mse = F.col("_vy") - 2 * m * F.col("_cxy") + m * m * F.col("_vx") + offset * offset
+    r2 = F.when(F.col("_vy") == 0, F.lit(1.0)).otherwise(1 - mse / F.col("_vy"))
     ready = status == READY
     return t.select(
         *KEYS,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ class ColumnEditError(ValueError):
     """An edit the frame refuses (duplicate or blank names, nothing left)."""
 
 
+def _exact(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rename all columns at once; duplicate and blank names are rejected."""
     names = [n.strip() for n in names]
@@ -46,14 +51,14 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     keep = [c for c in df.columns if c not in set(columns)]
     if not keep:
         raise ColumnEditError("cannot remove every column")
-    return df.select(*[F.col(f"`{c}`") for c in keep])
+    return df.select(*[_exact(c) for c in keep])
 
 
 def reorder_columns(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Select columns in ``order``, which must be a permutation of the columns."""
     if sorted(order) != sorted(df.columns):
         raise ColumnEditError("order must list every column exactly once")
-    return df.select(*[F.col(f"`{c}`") for c in order])
+    return df.select(*[_exact(c) for c in order])
 
 
 def edit_layout(layout: DataFrame, edits: DataFrame) -> DataFrame:

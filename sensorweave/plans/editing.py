@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.functions.names import is_humidity_name, is_pressure_name
@@ -67,10 +67,23 @@ def check_formula(spark: SparkSession, formula: str) -> None:
         raise ValueError(f"formula must be an expression in x only: {formula!r}") from exc
 
 
-def apply_formula(df: DataFrame, formula: str, value: str = "value") -> Column:
-    """``formula`` evaluated with x bound to ``value`` (a lambda over a one-element array)."""
-    check_formula(df.sparkSession, formula)
-    return F.expr(f"transform(array(`{value}`), x -> CAST(({formula}) AS DOUBLE))")[0]
+def with_formula(df: DataFrame, formula: str, value: str = "value", out: str = "value") -> DataFrame:
+    """Add ``out``: ``formula`` with x bound to ``value`` (a lambda over a one-element array).
+
+    Where the formula has no result, as 1 / x at 0, ``out`` is NULL and the job goes on.
+    """
+    spark = df.sparkSession
+    check_formula(spark, formula)
+    result = F.expr(f"transform(array(`{value}`), x -> CAST(({formula}) AS DOUBLE))")[0]
+    strict = spark.conf.get("spark.sql.ansi.enabled")
+    # An expression keeps the error mode under which it was analysed.
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        derived = df.withColumn(out, result)
+        derived.schema
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", strict)
+    return derived
 
 
 def custom_formula_transform(
@@ -81,9 +94,8 @@ def custom_formula_transform(
     The default converts degrees Celsius to Fahrenheit.
     """
     cells = cells_of(spark, folder).where(F.lower("channel").contains("temp"))
-    derived = apply_formula(cells, formula)
-    return cells.select(
-        "device_id", F.concat(F.col("channel"), F.lit(suffix)).alias("channel"), "ts", derived.alias("value")
+    return with_formula(cells, formula).select(
+        "device_id", F.concat(F.col("channel"), F.lit(suffix)).alias("channel"), "ts", "value"
     )
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from sensorweave.operators.columns import ColumnEditError, drop_columns, rename_column, rename_columns, reorder_columns
-from sensorweave.plans.editing import apply_formula
+from sensorweave.plans.editing import with_formula
 from sensorweave.plans.exports import write_device_csv
 
 T0 = dt.datetime(2026, 3, 1)
@@ -50,9 +50,25 @@ def test_column_edits(spark):
     assert reorder_columns(df, ["b", "ts", "a"]).columns == ["b", "ts", "a"]
 
 
+def test_names_differing_in_case_are_different_columns(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0)], ["T", "t", "a`b"])
+    assert rename_column(df, "T", "x").columns == ["x", "t", "a`b"]
+    assert tuple(drop_columns(df, ["T"]).first()) == (2.0, 3.0)
+    assert tuple(reorder_columns(df, ["a`b", "t", "T"]).first()) == (3.0, 2.0, 1)
+
+
 def test_formula_only_in_x(spark):
     df = spark.createDataFrame([(1, 2.0)], "device_id long, value double")
-    assert df.select(apply_formula(df, "x * 9 / 5 + 32").alias("f")).first().f == pytest.approx(35.6)
-    assert df.select(apply_formula(df, "ln(x) + pow(x, 2)").alias("f")).first().f == pytest.approx(4.693147, rel=1e-6)
+    assert with_formula(df, "x * 9 / 5 + 32", out="f").first().f == pytest.approx(35.6)
+    assert with_formula(df, "ln(x) + pow(x, 2)", out="f").first().f == pytest.approx(4.693147, rel=1e-6)
+    with pytest.raises(ValueError):
+        with_formula(df, "x + device_id")
     with pytest.raises(ValueError):
-        apply_formula(df, "x + device_id")
+        with_formula(df, "reflect('java.lang.Math', 'abs', x)")
+
+
+def test_formula_without_result_is_null(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 4.0), (3, None)], "device_id long, value double")
+    derived = with_formula(df, "1 / x", out="f").where("device_id > 0").orderBy("device_id")
+    assert [r.f for r in derived.collect()] == [None, 0.25, None]
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"

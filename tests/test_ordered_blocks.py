@@ -73,3 +73,11 @@ def test_row_index_matches_row_number(spark):
     assert sorted(map(tuple, got.select("device_id", "ts", "idx").collect())) == sorted(
         map(tuple, want.select("device_id", "ts", "idx").collect())
     )
+
+
+def test_shift_beyond_a_block(spark):
+    from sensorweave.operators.series import shift_rows
+
+    df = spark.range(25_000).selectExpr("1L AS device_id", "'a' AS channel", "id AS idx", "CAST(id AS DOUBLE) AS value")
+    got = shift_rows(df, 10_000).where("idx IN (0, 8191, 14999, 15000)").orderBy("idx").collect()
+    assert [r["shifted"] for r in got] == [10_000, 18_191, 24_999, None]
