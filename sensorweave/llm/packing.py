@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.llm.common import number_rows, read_corpus
+from sensorweave.session import materialize
 
 #: A token estimate: runs of up to eight letters or digits, and every other visible character.
 PIECE = r"[\p{L}\p{M}\p{N}]{1,8}|[^\p{L}\p{M}\p{N}\s]"
@@ -61,7 +62,8 @@ def pack_by_length(df: DataFrame, row_id: str, length: Column, buckets: int = 16
     whatever the input. Null lengths count as 0. An empty table gives an empty result.
     """
     size = F.coalesce(length, F.lit(0)).cast("long")
-    rows = df.select(F.col(row_id).alias("row_id"), size.alias("length"))
+    # Stored once: the histogram, the sort and the numbering all need the lengths, not the texts.
+    rows = materialize(df.select(F.col(row_id).alias("row_id"), size.alias("length")))
     width = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest("length", F.lit(1)))) - 7, F.lit(0)))
     bins = (
         rows.groupBy(F.floor(F.col("length") / width).alias("step"), width.alias("width"))
