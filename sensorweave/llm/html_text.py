@@ -1,14 +1,17 @@
 """Main text of web pages, found with the layout that pages of a host share.
 
-Every page proposes the container that holds its article, written as a path of tags
-and classes without numbers. The pages of a host vote, and the text is then read
-from the winning path, so odd pages profit from the layout of the others.
+Everything is kept that no tag or name marks as menu, advert, comment or the like.
+Names can mislead: ``with-sidebar`` may wrap a whole article. So every page proposes the
+container that holds its article, written as a path of tags and classes without numbers,
+the pages of a host vote, and no name drops an element on the winning path.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,7 +23,7 @@ from sensorweave.llm.common import read_corpus
 from sensorweave.llm.url_filter import url_host
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]{0,9999}"|'[^']{0,9999}')*+)>|<(!--|[!?/])""")
-ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
 DIGITS = re.compile(r"\d+")
 
 #: Elements without content, and elements whose content is not markup.
@@ -32,45 +35,64 @@ BLOCKS = frozenset(
     " h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never hold article text.
-OUTSIDE = frozenset("nav header footer aside form button select menu dialog svg canvas audio video object head search".split())
-#: Words in a class, id or role that mark such an element.
+OUTSIDE = frozenset("nav header footer aside button select menu dialog svg canvas audio video object head search".split())
+#: Words in a class, id or role that mark such an element, unless it holds the article.
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promoted promotion banner menu nav navbar navigation"
     " breadcrumb breadcrumbs sidebar aside header masthead footer cookie cookies consent gdpr notice notification alert popup modal"
     " newsletter subscribe signup share sharing social related recommended comment comments commentlist reply replies respond disqus"
     " pagination pager toolbar widget search login complementary contentinfo".split()
 )
+#: Names of what readers write, which can be longer than the article.
+REPLIES = frozenset("comment comments commentlist reply replies respond disqus".split())
 #: Opening one of these closes an open one of the others, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot".split())
 
 
-@lru_cache(maxsize=1 << 16)
-def _marked(attributes: str, tag: str) -> tuple[str, bool]:
-    """Path step of an element, and whether its attributes mark it as something beside the article."""
-    names, outside = "", False
+def _described(attributes: str, tag: str) -> tuple[str, bool, dict[str, frozenset[str]]]:
+    """Path step of an element, whether it never holds article text, and its names with the marked words in each."""
+    step, outside, names = tag, tag in OUTSIDE, {"form": frozenset(["form"])} if tag == "form" else {}
     for key, double, single, bare in ATTRIBUTE.findall(attributes) if attributes else ():
-        key, value = key.lower(), (double or single or bare).lower()
-        if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
+        key, value = key.lower(), double or single or bare
+        if key == "hidden" or (key == "style" and "display:none" in value.lower().replace(" ", "")):
             outside = True
-        elif key != "style":
-            outside |= not MARKS.isdisjoint(re.split(r"[^a-z]+", value))
+        elif key in ("class", "id", "role"):
+            value = value.lower()
+            for name in value.split():
+                if words := MARKS.intersection(re.split(r"[^a-z]+", name)):
+                    names[name] = words
             if key == "class":
-                names = "".join(f".{c}" for c in sorted(set(DIGITS.sub("", value).split())))
-    return tag + names, tag in OUTSIDE or outside and tag not in ("html", "body", "article", "main")
+                step = tag + "".join(f".{c}" for c in sorted(set(DIGITS.sub("", value).split())))
+    return step, outside, {} if tag in ("html", "body", "article", "main") else names
 
 
-def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+_remembered = lru_cache(maxsize=1 << 16)(_described)
+
+
+@dataclass
+class Element:
+    """An element with marked names, or an ``article`` or ``main``; ``within`` numbers such elements around it and itself."""
+
+    tag: str
+    #: Marked words in each name; empty for an ``article`` or ``main``.
+    names: dict[str, frozenset[str]]
+    path: tuple[str, ...]
+    within: tuple[int, ...]
+
+
+def read_blocks(page: str, article: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks of a page in order, each with the path of its containers.
 
     Missing end tags are closed as browsers do: a new block ends an open paragraph, list
     items end each other, and an end tag closes everything inside its element. Menus,
     headers, footers, sidebars, forms, notices, adverts, comments and hidden elements
-    are left out.
+    are left out. No name drops an element on the path ``article``.
     """
     blocks, text = [], []
-    # Open elements: tag, path of containers, whether it lies outside the article.
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    noted: list[Element] = []
+    # Open elements: tag, path of containers, whether it lies outside the article, noted elements around the text.
+    stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]] = [("", (), False, ())]
     at, end = 0, len(page)
 
     def flush() -> None:
@@ -78,12 +100,13 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             block = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if block and not stack[-1][2]:
-                blocks.append((stack[-1][1], block))
+                blocks.append((stack[-1][1], block, stack[-1][3]))
 
     def close(depth: int) -> None:
         if text:
-            for tag, _, outside in stack[depth:]:
-                if outside or tag in BLOCKS:
+            around = stack[depth - 1][3]
+            for tag, _, outside, within in stack[depth:]:
+                if outside or tag in BLOCKS or within != around:
                     flush()
                     break
         del stack[depth:]
@@ -131,13 +154,54 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 close(depth)
                 break
         if tag not in VOID and not attributes.endswith("/") or tag in BLOCKS and tag != "hr":
-            step, outside = _marked(attributes, tag)
-            _, path, hidden = stack[-1]
-            if outside and not hidden:
+            # Long attributes, such as embedded images, would fill the memory.
+            step, outside, names = (_remembered if len(attributes) < 500 else _described)(attributes, tag)
+            _, path, hidden, within = stack[-1]
+            if (outside or names) and not hidden:
                 flush()
-            stack.append((tag, (*path, step) if tag in BLOCKS and tag != "p" else path, hidden or outside))
+            if tag in BLOCKS and tag != "p":
+                path = (*path, step)
+            if names or tag in ("article", "main"):
+                within = (*within, len(noted))
+                noted.append(Element(tag, names, path, within))
+            stack.append((tag, path, hidden or outside, within))
     flush()
-    return blocks
+    dropped = beside_article(blocks, noted, article)
+    return [(path, block) for path, block, within in blocks if dropped.isdisjoint(within)]
+
+
+def beside_article(blocks: list[tuple[tuple[str, ...], str, tuple[int, ...]]], noted: list[Element], article: tuple[str, ...]) -> set[int]:
+    """Numbers of the elements that their names mark as something beside the article.
+
+    A name says nothing where the elements that bear it hold most of the text, around the
+    longest ``article`` or ``main``, on the path ``article``, or if no text would be left.
+    In the first case, a name that is a marked word as a whole still counts next to an
+    ``article`` or ``main``.
+    """
+    if not any(e.names for e in noted):
+        return set()
+    inside, size, named = {}, Counter(), Counter()
+    for _, block, within in blocks:
+        inside[within] = inside.get(within, 0) + len(block)
+    total = sum(inside.values())
+    for within, n in inside.items():
+        for e in within:
+            size[e] += n
+        for name in {name for e in within for name in noted[e].names}:
+            named[name] += n
+    common = {name for name, n in named.items() if 2 * n > total and name not in REPLIES}
+    own = [i for i, e in enumerate(noted) if not e.names and REPLIES.isdisjoint(name for j in e.within for name in noted[j].names)]
+    best = max(own, key=lambda i: size[i], default=-1)
+    holding = noted[best].within if own else ()
+    dropped = set()
+    for i, e in enumerate(noted):
+        words = frozenset().union(*e.names.values())
+        # A plain "ad" is one even if it is longer than the article next to it.
+        beside = size[best] > 0 and best not in e.within
+        excused = frozenset().union(*(e.names[n] for n in common.intersection(e.names) if not (beside and n in MARKS)))
+        if words - excused and i not in holding and not (e.tag in BLOCKS and article[: len(e.path)] == e.path):
+            dropped.add(i)
+    return dropped if any(map(dropped.isdisjoint, inside)) else set()
 
 
 def best_path(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.9) -> str:
@@ -157,7 +221,7 @@ def main_text(page: str, path: str | None, share: float = 0.5) -> str:
     Where the path is missing on the page, or holds less than ``share`` of its text, the
     page's own best container is read.
     """
-    blocks = read_blocks(page)
+    blocks = read_blocks(page, tuple((path or "").split(">")))
     for chosen in (path, best_path(blocks)):
         if chosen is not None:
             steps = tuple(chosen.split(">")) if chosen else ()

@@ -66,6 +66,33 @@ def test_main_text(spark):
     assert len(got) == 8
 
 
+def read_page(page):
+    return html_text.main_text(page, html_text.best_path(html_text.read_blocks(page)))
+
+
+LONG = "A long text about rivers. " * 9
+
+
+@pytest.mark.parametrize("wrapper", ['class="content with-sidebar"', 'class="no-sidebar"', 'class="elementor-widget"', 'id="page-widget"'])
+def test_marked_wrappers_keep_their_article(wrapper):
+    beside = '<div class="sidebar">side</div><div class="ad">buy</div>'
+    for inner in (f"<article><p>{LONG}</article>", f"<p>{LONG}"):
+        assert read_page(f"<body><nav>menu</nav><div {wrapper}>{inner}</div>{beside}</body>") == LONG.strip()
+    parts = "".join(f'<div class="elementor-widget elementor-widget-text"><p>part {i}</div>' for i in range(5))
+    assert read_page(parts + beside) == "\n\n".join(f"part {i}" for i in range(5))
+
+
+def test_longer_comments_and_adverts_are_not_the_article():
+    assert read_page(f'<div class="ad">{LONG}</div><article><h1>Short</h1></article>') == "Short"
+    comments = f'<ol id="comments" class="comment-list"><li class="comment"><article class="comment-body">{LONG * 3}</article></ol>'
+    assert read_page(f'<div class="post"><h1>Title</h1><p>{LONG}</div>{comments}') == f"Title\n\n{LONG.strip()}"
+
+
+def test_words_in_other_attributes_hide_nothing():
+    page = '<p>see <a href="/hidden/x">one</a> <a title="Hidden gems, class=ad">two</a> <a data-id="ad">three</a> <b hidden>four</b></p>'
+    assert read_page(page) == "see one two three"
+
+
 def test_url_rules(spark):
     cases = {
         "http://x.com/a": ("x.com", "/a", "com/", "allow"),
