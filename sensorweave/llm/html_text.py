@@ -215,20 +215,9 @@ def best_path(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.9) ->
     return ">".join(max(fitting, key=len, default=()))
 
 
-def main_text(page: str, path: str | None, share: float = 0.5) -> str:
-    """Blocks under ``path``, joined by an empty line.
-
-    Where the path is missing on the page, or holds less than ``share`` of its text, the
-    page's own best container is read.
-    """
-    blocks = read_blocks(page, tuple((path or "").split(">")))
-    for chosen in (path, best_path(blocks)):
-        if chosen is not None:
-            steps = tuple(chosen.split(">")) if chosen else ()
-            inside = [block for found, block in blocks if found[: len(steps)] == steps]
-            if sum(map(len, inside)) >= share * sum(len(block) for _, block in blocks):
-                break
-    return "\n\n".join(inside)
+def main_text(page: str, path: str | None) -> str:
+    """All blocks of the article, joined by an empty line; ``path`` is where pages of this host hold it."""
+    return "\n\n".join(block for _, block in read_blocks(page, tuple((path or "").split(">"))))
 
 
 def extract_main_text(df: DataFrame, page_id: str, url: str, page: str) -> DataFrame:

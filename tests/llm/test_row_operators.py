@@ -88,6 +88,14 @@ def test_longer_comments_and_adverts_are_not_the_article():
     assert read_page(f'<div class="post"><h1>Title</h1><p>{LONG}</div>{comments}') == f"Title\n\n{LONG.strip()}"
 
 
+def test_all_parts_of_an_article_are_kept():
+    page = f'<nav>menu</nav><article><h1>Title</h1><p>lead</p><div class="ad">buy</div><div class="body">{LONG}</div></article>'
+    assert read_page(page) == f"Title\n\nlead\n\n{LONG.strip()}"
+    halves = f'<div class="one">{LONG}</div><nav>menu</nav><div class="two">{LONG[:-30]}</div>'
+    for path in (None, "div.one", html_text.best_path(html_text.read_blocks(halves))):
+        assert html_text.main_text(halves, path) == f"{LONG.strip()}\n\n{LONG[:-30].strip()}"
+
+
 def test_words_in_other_attributes_hide_nothing():
     page = '<p>see <a href="/hidden/x">one</a> <a title="Hidden gems, class=ad">two</a> <a data-id="ad">three</a> <b hidden>four</b></p>'
     assert read_page(page) == "see one two three"
