@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from sensorweave.llm.common import read_corpus
 from sensorweave.llm.url_filter import url_host
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]{0,9999}"|'[^']{0,9999}')*+)>|<(!--|[!?/])""")
+#: A tag up to its ``>``. Quotes hold a value only after ``=``, and one that never closes is a plain character.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)|<(!--|[!?/])""")
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
 DIGITS = re.compile(r"\d+")
 
@@ -119,12 +120,17 @@ def read_blocks(page: str, article: tuple[str, ...] = ()) -> list[tuple[tuple[st
         if not found:
             break
         at = found.end()
-        closing, tag, attributes, other = found.groups()
+        closing, tag, attributes, ended, other = found.groups()
         if other:
             mark = "-->" if other == "!--" else ">"
             at = page.find(mark, at - 2 if other == "!--" else at)
             at = end if at < 0 else at + len(mark)
             continue
+        if not (ended or closing or "=" in attributes):
+            # "a <b" in plain text.
+            if not stack[-1][2]:
+                text.append(found[0])
+            continue
         tag = tag.lower()
         if closing:
             depth = len(stack) - 1

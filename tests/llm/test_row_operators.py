@@ -1,6 +1,7 @@
 """Row-wise corpus operators: languages, toxicity, page text, URLs, shards, batches and benchmark leaks."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -96,6 +97,17 @@ def test_all_parts_of_an_article_are_kept():
         assert html_text.main_text(halves, path) == f"{LONG.strip()}\n\n{LONG[:-30].strip()}"
 
 
+def test_long_and_unfinished_tags_are_no_text():
+    data = "A1+/" * 5000
+    assert read_page(f'<div data-x="{data}"><p>one<img src="data:image/png;base64,{data}"> two</div><p>three') == "one two\n\nthree"
+    assert read_page('<p title="never closed>one</p><p>two') == "one\n\ntwo"
+    assert read_page(f'<p>two <img src="{data}') == "two"
+    start = time.monotonic()
+    for part in ("<a ", '<a b="x', """<a b='"'""", '<a b="" c="'):
+        html_text.read_blocks(part * 50_000)
+    assert time.monotonic() - start < 20
+
+
 def test_words_in_other_attributes_hide_nothing():
     page = '<p>see <a href="/hidden/x">one</a> <a title="Hidden gems, class=ad">two</a> <a data-id="ad">three</a> <b hidden>four</b></p>'
     assert read_page(page) == "see one two three"
