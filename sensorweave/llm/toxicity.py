@@ -30,7 +30,7 @@ LOOKALIKES = {
 SWAP, DROP, REPEAT, MASK = -1.0, -1.0, -1.5, -3.0
 
 EDGE = b".,;:!?\"'()[]{}<>#%&$*+-_=/|~^`"
-DISGUISED = re.compile(rb"[a-z][0-9@$!|+(*._\-]+[a-z]|^[0-9@$(][a-z]{2}|[a-z]{2}[0-9@$]$|([a-z])\1\1")
+DISGUISED = re.compile(rb"[a-z\x80-\xff][0-9@$!|+(*._\-]+[a-z\x80-\xff]|^[0-9@$(][a-z]{2}|[a-z]{2}[0-9@$]$|([a-z])\1\1")
 SPACED = re.compile(rb"(?<!\S)[a-z0-9@$!|+](?:[ \t][a-z0-9@$!|+]){3,}(?!\S)")
 TRIPLE = re.compile(rb"([a-z])\1\1")
 #: Deleting these bytes from a plain word leaves nothing.
@@ -38,7 +38,9 @@ PLAIN = bytes([*range(97, 123), *range(128, 256)])
 #: Inflected forms are also seen as their first bytes.
 STEM = 6
 
-#: Words longer than this are not decoded: no plain word has as many letters and signs.
+#: Signs that stand between words, never inside a disguised one.
+BETWEEN = re.compile(rb"[^a-z0-9@$!|+(*._\-\x80-\xff]+")
+#: Longer tokens are only read part by part, since they mostly are addresses or lists of words.
 LONGEST = 24
 
 
@@ -82,22 +84,42 @@ def restore(word: bytes, letters: np.ndarray) -> bytes:
     States are the last two letters written. Every character is read as a letter it may
     stand for, or dropped when it is a sign or repeats the letter before it.
     """
-    paths = {(0, 0): (0.0, "")}
+    # Each path is a chain of letters from the last to the first, so long words take linear time.
+    paths = {(0, 0): (0.0, None)}
     for char in word.decode("ascii", "ignore"):
         options = [(char, 0.0)] if char.isalpha() else [(c, MASK if char == "*" else SWAP) for c in LOOKALIKES.get(char, "")]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
             for c, cost in options:
                 code = ord(c) - 96
                 value = score + cost + letters[a, b, code]
                 if (b, code) not in step or value > step[b, code][0]:
-                    step[b, code] = value, text + c
-            if not char.isalnum() or (text and any(text[-1] == c for c, _ in options)):
+                    step[b, code] = value, (c, text)
+            if not char.isalnum() or (text and any(text[0] == c for c, _ in options)):
                 value = score + (REPEAT if char.isalnum() else DROP)
                 if (a, b) not in step or value > step[a, b][0]:
                     step[a, b] = value, text
         paths = step or paths
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1].encode()
+    _, text = max(((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])
+    out = []
+    while text:
+        c, text = text
+        out.append(c)
+    return "".join(reversed(out)).encode()
+
+
+def spelled(word: bytes) -> re.Pattern[bytes]:
+    """Pattern of a whole word with look-alikes for its letters and signs between them."""
+    letters = []
+    for c in word.decode("utf-8", "ignore"):
+        signs = "".join(sign for sign, reads in LOOKALIKES.items() if c in reads)
+        letters.append(b"[" + re.escape(c + signs).encode() + b"]" if c.isascii() else c.encode())
+    return re.compile(rb"[._\-]*+".join(letters))
+
+
+def unstretched(word: bytes) -> tuple[bytes, ...]:
+    """A word as it is, and with letters that stand three times or more written once and twice."""
+    return word, *(re.sub(rb"([a-z])\1\1+", letters, word) for letters in (rb"\1", rb"\1\1"))
 
 
 def folded(word: bytes) -> bytes:
@@ -107,8 +129,8 @@ def folded(word: bytes) -> bytes:
 
 def unusual_rows(data: np.ndarray, starts: np.ndarray) -> set[int]:
     """Rows where a letter stands three times in a row, or single characters stand between spaces."""
-    space = data <= 32
-    triple = (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] > 64) & (data[2:] < 123)
+    space, lower = data <= 32, data | 32
+    triple = (lower[2:] == lower[1:-1]) & (lower[1:-1] == lower[:-2]) & (lower[2:] > 96) & (lower[2:] < 123)
     spaced = space[4:] & space[2:-2] & space[:-4] & ~(space[3:-1] | space[1:-3])
     places = np.concatenate([np.flatnonzero(triple), np.flatnonzero(spaced)])
     return set(np.unique(np.searchsorted(starts, places, "right") - 1).tolist())
@@ -127,8 +149,10 @@ def word_set(text: bytes, unusual: bool = True) -> tuple[set[bytes], set[bytes]]
         plain.add(core)
         # Signs at the edge may be letters too, as in "idi0t$" or "$cum".
         wide = token.strip(b".,;:?\"'")
-        if len(wide) <= LONGEST and wide.translate(None, PLAIN):
-            odd.update(form for form in (core, wide) if DISGUISED.search(form))
+        if wide.translate(None, PLAIN):
+            parts = BETWEEN.split(wide)
+            forms = (core, wide, *parts) if len(wide) <= LONGEST else (form for part in parts for form in (part, part.strip(EDGE)))
+            odd.update(form for form in forms if DISGUISED.search(form))
     if unusual:
         odd.update(b"".join(run.split()) for run in SPACED.findall(text))
     plain.update([t[:STEM] + b"-" for t in plain])
@@ -209,7 +233,11 @@ def toxicity_score(model: ToxicityModel, df: DataFrame, text: str) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value
-        known, alike = frozenset(model.weights), {folded(w): w for w in model.weights if model.weights[w] > 0 and len(w) > 3 and w.isalpha()}
+        known, toxic = frozenset(model.weights), [w for w in model.weights if model.weights[w] > 0]
+        long = [w for w in toxic if len(w) > 3 and w.isalpha()]
+        alike = {folded(w): w for w in long}
+        # Short words are part of many others, and the character model only knows a-z.
+        whole = [(spelled(w), w) for w in set(toxic).difference(long) if w.decode("utf-8", "ignore").isalpha()]
         data, starts = text_buffer(texts)
         out, restored, unusual = np.full(len(texts), model.intercept), {}, unusual_rows(data, starts)
         for row, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
@@ -220,6 +248,7 @@ def toxicity_score(model: ToxicityModel, df: DataFrame, text: str) -> Column:
                     clear = folded(restore(word, model.letters))
                     # A spaced-out run may hold several words.
                     words = {w for form, w in alike.items() if form in clear}
+                    words |= {w for pattern, w in whole if any(map(pattern.fullmatch, unstretched(word)))}
                     restored[word] = words | known & {w[:STEM] + b"-" for w in words}
                 found |= restored[word]
             out[row] += sum(model.weights[w] for w in sorted(found))

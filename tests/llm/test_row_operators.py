@@ -51,6 +51,18 @@ def test_toxicity_sees_disguised_words(spark):
     assert min(scores[: len(bad)]) >= 0.7 and max(scores[len(bad) :]) < 0.7
 
 
+def test_long_short_and_mixed_case_disguises(spark):
+    """Insults in these rows are made up for the test."""
+    letters = toxicity.letter_model(spark.createDataFrame([("disgusting idiot moron stupid ass dumm",)], "text string"), "text")
+    weights = {w.encode(): 5.0 for w in ("disgusting", "idiot", "stupid", "ass", "blöd")}
+    model = toxicity.ToxicityModel(weights, -3.0, letters)
+    bad = ["d--i--s--g--u--s--t--i--n--g", "you/1d10t/m0r0n/tr4sh/l0ser", "stUuUpid", "an @ss", "a.s.s", "so bl.ö.d", "asssss", "x" * 5000 + "/1d10t"]
+    good = ["(as", "p.a.s.s", "cl4ss", "http://example.org/2019/class-its/as-1-is"]
+    test = spark.createDataFrame([(t,) for t in bad + good], "text string")
+    scores = [r[0] for r in test.select(toxicity.toxicity_score(model, test, "text")).collect()]
+    assert [s > 0.5 for s in scores] == [True] * len(bad) + [False] * len(good)
+
+
 PAGE = """<html><head><title>t</title><script>if (a < b) "</p>"</script></head><body><nav><a>Menu</a></nav>
 <div class="post-{n} text"><h1>A &amp; B {n}</h1><p title="x > y">one
  two<p>three<br>four <b>bo</b>ld<ul><li>x<li>y</ul><div class="comments"><p>bad</p></div><!-- <p>no</p> -->
