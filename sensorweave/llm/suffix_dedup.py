@@ -69,15 +69,15 @@ def window_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
             span *= 2
         lowest = np.minimum(lowest[: len(lowest) - (width - span)], lowest[width - span :])
         edges = starts[np.searchsorted(starts, low) : np.searchsorted(starts, low + len(lowest))] - low
-        ends = edges - LENGTH + 1
         change = np.ones(len(lowest), bool)
         change[1:] = lowest[1:] != lowest[:-1]
         change[edges] = True
-        change[ends[ends >= 0]] = True
         first = np.flatnonzero(change)
         count = np.diff(np.append(first, len(lowest)))
         row = np.searchsorted(starts, first + low, "right") - 1
-        inside = first + low + LENGTH <= starts[row + 1]
+        # Windows that start in a text but end in the next one count for neither.
+        count = np.minimum(count, starts[row + 1] - LENGTH + 1 - (first + low))
+        inside = count > 0
         at = (lowest[first[inside]] & np.uint64((1 << 18) - 1)).astype(np.int64)
         parts.append((h[at].view(np.int64), first[inside] + low, count[inside], row[inside]))
     if not parts:

@@ -110,6 +110,17 @@ def test_repeated_passages_match_all_windows(spark, texts, hot):
         assert (left, len(row["spans"])) == want[row["doc"]]
 
 
+def test_windows_end_with_their_text():
+    """Texts that end just after a block, and short last texts."""
+    rng = np.random.default_rng(7)
+    block = suffix_dedup._BLOCK
+    for sizes in ([block + 50, 300], [block + 98, 40], [block - 5, 60, 30, 500], [200, 60], [130, 0, 99, 100]):
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        _, first, count, row = suffix_dedup.window_runs(rng.integers(97, 123, starts[-1]).astype(np.uint8), starts)
+        assert (first + count + 99 <= starts[row + 1]).all()
+        assert np.bincount(row, count, len(sizes)).tolist() == [max(0, n - 99) for n in sizes]
+
+
 def test_cut_texts_stay_valid(spark, texts):
     df = spark.createDataFrame([*texts, (None, "x" * 350), (3, "other text")], "id long, text string")
     cut = suffix_dedup.cut_repeated(df, "id", "text")
