@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sensorweave.llm.common import read_corpus, text_buffer
@@ -326,22 +325,23 @@ def cut_repeated(df: DataFrame, row_id: str, text: str) -> DataFrame:
     """The table with repeated passages cut from its texts; all rows and other columns stay.
 
     A cut never splits a character: spans that start or end inside one are narrowed to
-    whole characters. Null texts stay null. Of rows with the same id, only the one whose
-    text hashes lowest takes part; the others, and rows without id, are left as they are.
+    whole characters. Null texts stay null. Rows with equal ids come one after the other,
+    and rows without id last.
     """
-    usual = df.groupBy(row_id).count().where(F.col(row_id).isNull() | (F.col("count") > 1)).isEmpty()
-    order = W.partitionBy(row_id).orderBy(F.xxhash64(text))
-    first = F.lit(True) if usual else (F.row_number().over(order) == 1) & F.col(row_id).isNotNull()
-    rows = df.withColumn("_first", first)
+    if df.groupBy(row_id).count().where(F.col(row_id).isNull() | (F.col("count") > 1)).isEmpty():
+        rows = df.withColumn("_key", F.col(row_id).cast("bigint"))
+    else:
+        # The second sort column spreads rows with equal ids over many tasks. Written, so that every row keeps its key.
+        ordered = df.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last(row_id), "_row")
+        rows = materialize(ordered.drop("_row").withColumn("_key", F.monotonically_increasing_id()))
 
     @F.arrow_udf("string")
     def left(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = [t and cut_spans(t.encode(), whole_characters(t.encode(), s)).decode() for t, s in zip(texts.to_pylist(), spans.to_pylist())]
         return pa.array(out, pa.string())
 
-    taking = rows.where("_first")
-    spans = repeated_passages(taking, row_id, text).where("size(spans) > 0").select(F.col("doc").alias("_doc"), "spans")
-    found = rows.join(spans, F.col("_first") & (F.col(row_id) == F.col("_doc")), "left")
+    spans = repeated_passages(rows, "_key", text).where("size(spans) > 0").select(F.col("doc").alias("_doc"), "spans")
+    found = rows.join(spans, F.col("_key") == F.col("_doc"), "left")
     whole = F.when(F.col("spans").isNull(), F.col(text)).otherwise(left(text, "spans"))
     return found.select(*[whole.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns])
 

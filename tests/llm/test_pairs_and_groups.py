@@ -122,12 +122,16 @@ def test_windows_end_with_their_text():
 
 
 def test_cut_texts_stay_valid(spark, texts):
-    df = spark.createDataFrame([*texts, (None, "x" * 350), (3, "other text")], "id long, text string")
+    passage = prose(random.Random(11), 30)
+    extra = [(3, "other text"), (3, "twice " + passage), (None, "x" * 350), (None, "later " + passage), (None, "new " + "y" * 99)]
+    df = spark.createDataFrame([*texts, *extra], "id long, text string")
     cut = suffix_dedup.cut_repeated(df, "id", "text")
-    assert cut.count() == len(texts) + 2
+    assert cut.count() == len(texts) + len(extra)
     assert cut.where("id = 1").first()["text"] == ""
     assert cut.where("id = 4").first()["text"] is None
-    assert cut.where("id is null").first()["text"] == "x" * 350
+    assert sorted(r["text"] for r in cut.where("id is null").collect()) == ["", "later", "new " + "y" * 99]
+    assert "twice " + passage not in [r["text"] for r in cut.where("id is null").collect()]
+    assert {"other text", "twice " + passage} <= {r["text"] for r in cut.where("id = 3").collect()}
 
 
 def test_suffix_order():
