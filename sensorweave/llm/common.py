@@ -45,6 +45,18 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def sample_texts(df: DataFrame, text: str, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` distinct texts of each label, chosen by a hash of the text; equal texts count once."""
+    rows = df.withColumn("_hash", F.xxhash64(text, F.lit("sample")))
+    counts = rows.groupBy(label).agg(F.count_distinct("_hash").alias("n")).collect()
+    share = F.lit(0.0)
+    for value, n in counts:
+        share = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(share)
+    chosen = rows.where(F.pmod("_hash", F.lit(1 << 30)) < share * float(1 << 30))
+    # Sorted, so that every run sees the sample in the same order.
+    return chosen.dropDuplicates(["_hash", label]).sortWithinPartitions("_hash", label).drop("_hash")
+
+
 def row_slices(starts: np.ndarray, size: int):
     """Cut rows into runs ``(first, last)`` of about ``size`` bytes; a longer row is a run of its own."""
     first, rows = 0, len(starts) - 1

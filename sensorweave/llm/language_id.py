@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.llm.common import id_remainder, read_corpus, text_buffer
+from sensorweave.llm.common import id_remainder, read_corpus, sample_texts, text_buffer
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -134,18 +134,14 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps:
 
 
 def labelled_windows(df: DataFrame, text: str, label: str, per_label: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Training windows of about ``per_label`` rows of each label, up to four from anywhere in a text.
+    """Training windows of about ``per_label`` distinct texts of each label, up to four from anywhere in a text.
 
-    Rows are chosen by a hash of their text, with a chance that keeps each label near the
+    Texts are chosen by their hash, with a chance that keeps each label near the
     bound, so the driver holds a bounded sample whatever the input.
     """
     known = df.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text <> '' and label is not null")
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    languages = sorted(counts)
-    share = F.lit(0.0)
-    for language, n in counts.items():
-        share = F.when(F.col("label") == language, min(1.0, per_label / n)).otherwise(share)
-    chosen = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < share * float(1 << 30))
+    languages = sorted(r["label"] for r in known.select("label").distinct().collect())
+    chosen = sample_texts(known, "text", "label", per_label)
 
     def pick(batches):
         for batch in batches:

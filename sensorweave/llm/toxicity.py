@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.llm.common import id_remainder, read_corpus, text_buffer
+from sensorweave.llm.common import id_remainder, read_corpus, sample_texts, text_buffer
 
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -205,11 +205,10 @@ def fit(
 
 
 def learn_toxicity(labelled: DataFrame, corpus: DataFrame, text: str, label: str, per_label: int = 4000) -> ToxicityModel:
-    """Learn from about ``per_label`` rows of each label; the character model counts all of ``corpus``."""
+    """Learn from about ``per_label`` distinct texts of each label; the character model counts all of ``corpus``."""
     known = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("label in (0, 1) and text is not null")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, min(1.0, per_label / counts.get(1, 1))).otherwise(min(1.0, per_label / counts.get(0, 1)))
-    chosen = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < share * float(1 << 30))
+    chosen = sample_texts(known, "text", "label", per_label)
 
     def distinct_words(batches):
         for batch in batches:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sensorweave.llm import decontamination, html_text, language_id, packing, sharding, toxicity, url_filter
-from sensorweave.llm.common import connected_components, number_rows
+from sensorweave.llm.common import connected_components, number_rows, sample_texts
 
 #: Made-up vocabulary of two invented languages.
 TONGUES = {"north": "skjal fjord hvit grend ysk", "south": "calora mirio tanesa lupio verano"}
@@ -31,6 +31,16 @@ def test_language_on_held_out_rows(spark):
     assert {r["p"]["lang"] for r in odd.select(language_id.predict_language(net, odd, "text").alias("p")).collect()} == {"und"}
 
 
+def test_copies_count_once_in_a_sample(spark):
+    rows = [(f"text {i % 2000 if i < 4000 else 0}", i % 2) for i in range(8000)]
+    df = spark.createDataFrame(rows, "text string, label int")
+    for per_label in (100, 5000):
+        got = [tuple(r) for r in sample_texts(df, "text", "label", per_label).collect()]
+        assert len(got) == len(set(got))
+        counts = Counter(label for _, label in got)
+        assert all(abs(counts[label] - min(per_label, 1000)) < 50 for label in (0, 1))
+
+
 def test_unlabelled_rows_with_letters_stay(spark):
     df = spark.createDataFrame([("abc", None), ("12", None), (None, None)], "text string, lang string")
     assert [r["text"] for r in language_id.keep_identified(df, "text", "lang").collect()] == ["abc"]
