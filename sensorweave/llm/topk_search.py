@@ -29,8 +29,8 @@ def scaled_vector(vector: str, scale: int = 1024) -> Column:
     return F.when(sound, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def best_candidates(query: np.ndarray, planes: np.ndarray, tails: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of all candidates that can be among the k best of one query.
+def best_candidates(query: np.ndarray, planes: np.ndarray, tails: np.ndarray, k: int, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and scores of all candidates at ``live`` that can be among the k best of one query.
 
     ``planes[d]`` holds dimension d of all candidates, ``tails[b]`` the norm of what
     they have left after block b. By Cauchy-Schwarz the rest of a score is at most the
@@ -38,14 +38,14 @@ def best_candidates(query: np.ndarray, planes: np.ndarray, tails: np.ndarray, k:
     candidates are scored in full, which gives the bound to prune by.
     """
     dims, n = planes.shape
-    live, score, least = np.arange(n), np.zeros(n, planes.dtype), -np.inf
+    score, least = np.zeros(len(live), planes.dtype), -np.inf
     for block, low in enumerate(range(0, dims, STEP)):
         part = planes[low : low + STEP]
         score = score + query[low : low + STEP] @ (part if len(live) == n else part[:, live])
         if low + STEP >= dims:
             break
-        if block == 0 and n > k:
-            first = np.argpartition(-score, k - 1)[:k]
+        if block == 0 and len(live) > k:
+            first = live[np.argpartition(-score, k - 1)[:k]]
             least = float((query @ planes[:, first]).min())
         rest = float(np.sqrt((query[low + STEP :].astype(float) ** 2).sum()))
         keep = score + rest * tails[block][live] * (1 + 1e-9) + 1e-6 >= least
@@ -68,10 +68,9 @@ def _search(k: int):
         tails = np.sqrt(squares[STEP::STEP])
         ids, out = candidates["vec_id"].to_numpy(), []
         for query_id, vector in zip(queries["query_id"].to_numpy(), q):
-            # One more than k, since the query itself may be found.
-            live, score = best_candidates(vector, planes, tails, k + 1)
-            other = ids[live] != query_id
-            live, score = live[other], score[other].astype(np.int64)
+            # No row with the query's own id may set the bound, however many there are.
+            live, score = best_candidates(vector, planes, tails, k, np.flatnonzero(ids != query_id))
+            score = score.astype(np.int64)
             best = np.lexsort((ids[live], -score))[:k]
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[live][best], "score": score[best]}))
         return pd.concat(out)

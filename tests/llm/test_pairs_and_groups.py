@@ -150,6 +150,14 @@ def test_empty_corpus(spark):
     assert simhash_dedup.simhash_components(df, "id", "text").count() == 0
 
 
+def test_repeated_query_rows_leave_all_neighbours(spark):
+    """Copies of the query's own row are long and would set too high a bound."""
+    rows = [(0, [100] * 16)] * 12 + [(i, [i] * 16) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = topk_search.nearest_by_inner_product(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(30, 20, -1))
+
+
 def test_search_matches_full_scores(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 20))
