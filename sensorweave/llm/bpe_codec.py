@@ -128,7 +128,7 @@ class BpeCodec:
         find = regex.compile(self.pattern).findall
         marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if special and self.special else None
         # Texts are rows of pieces, and pieces rows of words. Equal ones are encoded once.
-        pieces, words, in_text = _numbers(), _numbers(), []
+        pieces, words, in_text = numbered(), numbered(), []
         for text in texts:
             parts = marks.split(text) if text and marks and any(name in text for name in self.special) else [text or ""]
             cut = space_pieces(self._normal(parts[0]))
@@ -160,7 +160,7 @@ class BpeCodec:
         open_ = np.flatnonzero(at < ends)
         while len(open_):
             length = np.minimum(ends[open_] - at[open_], width)
-            symbols = self.inner[data[_ranges(at[open_], length)]]
+            symbols = self.inner[data[ranges(at[open_], length)]]
             stops, whole = np.cumsum(length), at[open_] + length == ends[open_]
             symbols[stops[whole] - 1] = self.last[data[ends[open_[whole]] - 1]]
             word, ids = self._merge(symbols, np.repeat(np.arange(len(open_)), length))
@@ -227,7 +227,7 @@ class BpeCodec:
         machine, out = codecs.getincrementaldecoder("utf-8")("replace"), []
         for first in range(0, len(ids), block):
             part = ids[first : first + block]
-            shown = self.shown[_ranges(self.shown_at[part], self.shown_at[part + 1] - self.shown_at[part])]
+            shown = self.shown[ranges(self.shown_at[part], self.shown_at[part + 1] - self.shown_at[part])]
             out.append(machine.decode(shown.tobytes()[self.spaced and not first :]))
         return "".join(out) + machine.decode(b"", final=True)
 
@@ -239,7 +239,7 @@ def space_pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def _numbers() -> dict:
+def numbered() -> dict:
     """Numbers its keys from 0 as they come."""
     return defaultdict(count().__next__)
 
@@ -247,14 +247,14 @@ def _numbers() -> dict:
 def _joined(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of rows of ``counts`` parts, and where each row begins. The ids of part ``i`` are ``sizes[i]`` from ``starts[i]``."""
     ends = np.concatenate([[0], np.cumsum(sizes[parts])])
-    return ids[_ranges(starts[:-1][parts], sizes[parts])], ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    return ids[ranges(starts[:-1][parts], sizes[parts])], ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
 
 
 def _flat(step: dict | None, inner: str) -> list[dict]:
     return [] if not step else step[inner] if step["type"] == "Sequence" else [step]
 
 
-def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """All positions of the ranges that start at ``first``, one range after the other."""
     ends = np.cumsum(length)
     return np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
