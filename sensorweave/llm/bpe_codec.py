@@ -21,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ class BpeCodec:
         self.lower = any(s["type"] == "Lowercase" for s in steps)
         splits = [s["pattern"]["Regex"] for s in _flat(spec["pre_tokenizer"], "pretokenizers") if s["type"] == "Split"]
         self.pattern = splits[0] if splits else BYTE_LEVEL_PATTERN
+        self.spaces_drop = bool(splits) and not regex.compile(self.pattern).search(" a b\n\t ", pos=4)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
 
         letters = byte_letters()
@@ -119,31 +121,51 @@ class BpeCodec:
         with open(path, encoding="utf-8") as file:
             return cls(json.load(file))
 
-    def encode(self, texts: list[str | None], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text's ids begin (one more entry for the end).
 
         With ``special``, the names of special tokens inside a text become those tokens. A null text has none.
         Characters that this Python's Unicode tables do not know yet count as signs, not as letters.
         """
-        find = regex.compile(self.pattern).findall
-        marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if special and self.special else None
         # Texts are rows of pieces, and pieces rows of words. Equal ones are encoded once.
-        pieces, words, in_text = numbered(), numbered(), []
-        for text in texts:
-            parts = marks.split(text) if text and marks and any(name in text for name in self.special) else [text or ""]
-            cut = space_pieces(self._normal(parts[0]))
-            for name, part in zip(parts[1::2], parts[2::2]):
-                cut += [self.special[name], *space_pieces(self._normal(part))]
-            in_text.append(np.fromiter(map(pieces.__getitem__, cut), np.int64, len(cut)))
-        found = [[p] if isinstance(p, int) else find(p) for p in pieces]
-        in_piece = np.fromiter((words[w] for f in found for w in f), np.int64)
-        ids, starts = self.encode_words([b"" if isinstance(w, int) else w.encode() for w in words])
+        if self.spaces_drop:
+            cut = pc.split_pattern(pc.fill_null(pa.array(texts, pa.large_string()), ""), " ")
+            coded = cut.flatten().dictionary_encode()
+            pieces, in_text, counts = coded.dictionary, coded.indices.to_numpy(), pc.list_value_length(cut).to_numpy()
+        else:
+            number = numbered()
+            rows = [[number[p] for p in space_pieces(t)] if t else [] for t in (texts.to_pylist() if isinstance(texts, pa.Array) else texts)]
+            pieces, in_text, counts = list(number), np.array(sum(rows, []), np.int64), np.array(list(map(len, rows)), np.int64)
+        number = numbered()
+        marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if special and self.special else None
+        words, end = self._words(pieces, marks)
+        in_piece = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        ends = np.flatnonzero(in_piece == number[end])
+        in_piece, per_piece = np.delete(in_piece, ends), np.diff(ends, prepend=-1) - 1
+        known = [(number[i], i) for i in self.special.values() if i in number]
+        ids, starts = self.encode_words([w.encode() if isinstance(w, str) else b"" for w in number])
         sizes = np.diff(starts)
-        for word, i in words.items():
-            if isinstance(word, int):
-                ids, starts[i], sizes[i] = np.append(ids, np.int32(word)), len(ids), 1
-        ids, starts = _joined(ids, starts, sizes, in_piece, list(map(len, found)))
-        return _joined(ids, starts, np.diff(starts), np.concatenate([np.zeros(0, np.int64), *in_text]), list(map(len, in_text)))
+        for at, i in known:
+            ids, starts[at], sizes[at] = np.append(ids, np.int32(i)), len(ids), 1
+        ids, starts = _joined(ids, starts, sizes, in_piece, per_piece)
+        return _joined(ids, starts, np.diff(starts), in_text, counts)
+
+    def _words(self, pieces: pa.Array | list[str], marks: regex.Pattern | None) -> tuple[list[str | int | None], str | None]:
+        """Words and special tokens (as ids) of all pieces, and the value that stands after each piece."""
+        if not self.spaces_drop:
+            find, words = regex.compile(self.pattern).findall, []
+            for piece in pieces:
+                for i, part in enumerate(marks.split(piece) if marks else [piece]):
+                    words += [self.special[part]] if i % 2 else find(self._normal(part))
+                words.append(None)
+            return words, None
+        # White space only parts words here, so a line break can stand for the end of a piece.
+        find, words = regex.compile(f"{self.pattern}|\n").findall, []
+        lines = pc.replace_substring(pieces.cast(pa.string()), "\n", " ")
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py() + "\n" * (len(lines) > 0)
+        for i, part in enumerate(marks.split(text) if marks else [text]):
+            words += [self.special[part]] if i % 2 else find(self._normal(part))
+        return words, "\n"
 
     def _normal(self, text: str) -> str:
         if self.compose:
@@ -244,7 +266,7 @@ def numbered() -> dict:
     return defaultdict(count().__next__)
 
 
-def _joined(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of rows of ``counts`` parts, and where each row begins. The ids of part ``i`` are ``sizes[i]`` from ``starts[i]``."""
     ends = np.concatenate([[0], np.cumsum(sizes[parts])])
     return ids[ranges(starts[:-1][parts], sizes[parts])], ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
@@ -269,10 +291,10 @@ def encoder(spark: SparkSession, path: str, special: bool = True):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        rows, parts, ends = texts.to_pylist(), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        sizes = np.array([len(t) if t else 0 for t in rows], np.int64)
-        for first, last in row_slices(np.concatenate([[0], np.cumsum(sizes)]), SLICE_BYTES):
-            ids, starts = shared.value.encode(rows[first:last], special)
+        parts, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        for first, last in row_slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), SLICE_BYTES):
+            ids, starts = shared.value.encode(texts[first:last], special)
             parts.append(ids), ends.append(starts[1:] + ends[-1][-1])
         return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(parts))
 
