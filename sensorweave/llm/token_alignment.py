@@ -26,7 +26,7 @@ from sensorweave.llm.common import read_corpus, row_slices
 from sensorweave.session import checkpoint_root, version_name
 
 #: Text aligned at once, in bytes.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 #: So many of the most frequent pairs have their counts sent to every task; all others are joined.
 FREQUENT = 1 << 18
