@@ -40,8 +40,8 @@ STEM = 6
 
 #: Signs that stand between words, never inside a disguised one.
 BETWEEN = re.compile(rb"[^a-z0-9@$!|+(*._\-\x80-\xff]+")
-#: Longer tokens are only read part by part, since they mostly are addresses or lists of words.
-LONGEST = 24
+#: A part this short next to such a sign is a piece of a word, as in "id/iot", and is read with its neighbours.
+FRAGMENT = 3
 
 
 @dataclass
@@ -136,6 +136,19 @@ def unusual_rows(data: np.ndarray, starts: np.ndarray) -> set[int]:
     return set(np.unique(np.searchsorted(starts, places, "right") - 1).tolist())
 
 
+def joined_fragments(token: bytes) -> list[bytes]:
+    """Runs of parts between signs, cut where two parts that are longer than a fragment meet."""
+    runs, start, last = [], 0, -1
+    for sign in BETWEEN.finditer(token):
+        size, after = sign.start() - max(last, 0), BETWEEN.search(token, sign.end())
+        following = (after.start() if after else len(token)) - sign.end()
+        if size > FRAGMENT < following:
+            runs.append(token[start : sign.start()])
+            start = sign.end()
+        last = sign.end()
+    return [*runs, token[start:]]
+
+
 def word_set(text: bytes, unusual: bool = True) -> tuple[set[bytes], set[bytes]]:
     """Distinct words with their stems, and distinct disguised words, of a lower-cased text.
 
@@ -151,8 +164,8 @@ def word_set(text: bytes, unusual: bool = True) -> tuple[set[bytes], set[bytes]]
         wide = token.strip(b".,;:?\"'")
         if wide.translate(None, PLAIN):
             parts = BETWEEN.split(wide)
-            forms = (core, wide, *parts) if len(wide) <= LONGEST else (form for part in parts for form in (part, part.strip(EDGE)))
-            odd.update(form for form in forms if DISGUISED.search(form))
+            forms = parts + joined_fragments(wide) if len(parts) > 1 else [core, wide]
+            odd.update(form for part in forms for form in {part, part.strip(EDGE)} if DISGUISED.search(form))
     if unusual:
         odd.update(b"".join(run.split()) for run in SPACED.findall(text))
     plain.update([t[:STEM] + b"-" for t in plain])
@@ -182,6 +195,8 @@ def fit(
     rows among all labelled rows, to which the intercept is moved.
     """
     n, positive = len(texts), toxic.sum()
+    if not n:
+        return {}, 0.0
     column = np.concatenate([np.zeros(0, np.int32), *texts])
     row = np.repeat(np.arange(n), [len(t) for t in texts])
     seen = np.bincount(column, minlength=len(words))
@@ -204,11 +219,25 @@ def fit(
     return dict(zip(order, weight.tolist())), float(bias + odds(prior) - odds(positive / max(n, 1)))
 
 
-def learn_toxicity(labelled: DataFrame, corpus: DataFrame, text: str, label: str, per_label: int = 4000) -> ToxicityModel:
-    """Learn from about ``per_label`` distinct texts of each label; the character model counts all of ``corpus``."""
-    known = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("label in (0, 1) and text is not null")
+def learn_toxicity(
+    labelled: DataFrame, corpus: DataFrame, text: str, label: str, per_label: int = 4000, labels: DataFrame | None = None, row_id: str | None = None
+) -> ToxicityModel:
+    """Learn from about ``per_label`` distinct texts of each label; the character model counts all of ``corpus``.
+
+    If the labels stand in a table of their own, ``labels`` names it and ``row_id`` the column that both share.
+    Without any labelled text every score is 0.5.
+    """
+    texts = labelled.where(F.col(text).isNotNull()).withColumnsRenamed({text: "text", label: "label"})
+    known = texts
+    if labels is not None:
+        # Only hashes meet the labels; texts are fetched for the chosen rows alone.
+        known = texts.select(row_id, F.xxhash64("text").alias("text")).join(labels.select(row_id, F.col(label).alias("label")), row_id)
+    known = known.where("label in (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = sample_texts(known, "text", "label", per_label)
+    if labels is not None:
+        chosen = texts.select(row_id, "text").join(F.broadcast(chosen.select(row_id, "label")), row_id)
+    chosen = chosen.select("text", "label")
 
     def distinct_words(batches):
         for batch in batches:
@@ -261,6 +290,6 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 3) == 1
     labels = read_corpus(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out).join(labels, "doc_id"), docs, "text", "toxic")
+    model = learn_toxicity(docs.where(~held_out), docs, "text", "toxic", labels=labels, row_id="doc_id")
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(model, docs, "text").alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))

@@ -61,6 +61,27 @@ def test_toxicity_sees_disguised_words(spark):
     assert min(scores[: len(bad)]) >= 0.7 and max(scores[len(bad) :]) < 0.7
 
 
+def test_labels_in_their_own_table(spark):
+    """Insults in these rows are made up for the test."""
+    rows = [(i, f"word{i % 50} {'idiot' if i % 3 == 0 else 'friend'} again", int(i % 3 == 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, text string, toxic int")
+    docs = df.select("id", "text")
+    joined = toxicity.learn_toxicity(df, df, "text", "toxic")
+    apart = toxicity.learn_toxicity(docs, docs, "text", "toxic", labels=df.select("id", "toxic"), row_id="id")
+    assert joined.weights == pytest.approx(apart.weights) and b"idiot" in apart.weights
+    none = toxicity.learn_toxicity(docs, docs, "text", "toxic", labels=df.select("id", "toxic").limit(0), row_id="id")
+    assert {r[0] for r in docs.select(toxicity.toxicity_score(none, docs, "text")).collect()} == {0.5}
+
+
+def test_disguises_in_tokens_of_any_length(spark):
+    """Insults in these rows are made up for the test."""
+    letters = toxicity.letter_model(spark.createDataFrame([("idiot moron you are such an absolute",)], "text string"), "text")
+    model = toxicity.ToxicityModel({b"idiot": 5.0}, -3.0, letters)
+    bad = ["id/i.o.t", "you/are/such/an/absolute/id/i.o.t", "word/" * 600 + "id/i.o.t"]
+    df = spark.createDataFrame([(t,) for t in bad], "text string")
+    assert len({round(r[0], 9) for r in df.select(toxicity.toxicity_score(model, df, "text")).collect()}) == 1
+
+
 def test_long_short_and_mixed_case_disguises(spark):
     """Insults in these rows are made up for the test."""
     letters = toxicity.letter_model(spark.createDataFrame([("disgusting idiot moron stupid ass dumm",)], "text string"), "text")
