@@ -14,7 +14,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweave.llm.common import read_corpus, text_buffer
@@ -279,19 +279,22 @@ def removed_spans(starts: np.ndarray, runs: pa.Array, kept: pa.Array) -> tuple[n
     return row[fresh], first - starts[row[fresh]], last + LENGTH - starts[row[fresh]]
 
 
-def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT) -> DataFrame:
-    """Every row with the spans to remove: ``doc, text, spans`` (``spans`` holds from/to byte offsets).
+def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT, carried: Column | None = None) -> DataFrame:
+    """Every row with the spans to remove: ``doc, text, carried, spans`` (``spans`` holds from/to byte offsets).
 
-    ``row_id`` must be an integer without nulls or repeats.
+    ``row_id`` must be an integer without nulls or repeats. ``carried`` is any value that should stay with
+    its row. An empty table gives an empty table.
     """
-    docs = df.select(F.col(row_id).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    runs = docs.mapInArrow(_runs, "key bigint, doc bigint, start bigint, count bigint")
+    carried = F.lit(0) if carried is None else carried
+    docs = df.select(F.col(row_id).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"), carried.alias("carried"))
+    runs = docs.select("doc", "text").mapInArrow(_runs, "key bigint, doc bigint, start bigint, count bigint")
     # Written first, so that the join below can split the runs of a frequent key over several tasks.
     counts = runs.groupBy("key").agg(F.count("*").alias("n"))
     shared = materialize(counts.where("n > 1").select("key", (F.col("n") > hot).alias("hot")))
     run = F.struct(F.col("start").cast("int").alias("start"), F.col("count").cast("int").alias("count"), "key", "hot")
     listed = materialize(runs.join(shared, "key").groupBy("doc").agg(F.collect_list(run).alias("runs")))
 
+    # Both uses of this join read all of its columns, so the texts are only moved once.
     texts = docs.join(listed, "doc", "left")
     pieces = texts.mapInArrow(_pieces, "key bigint, doc bigint, start bigint, piece binary, hot boolean")
     split = pieces.where("hot").groupBy("key", "piece").agg(F.min(F.struct("doc", "start")).alias("at"))
@@ -312,7 +315,7 @@ def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT) ->
         offsets = np.searchsorted(row, np.arange(len(sizes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([begin, end], ["from", "to"]))
 
-    return texts.join(kept, "doc", "left").select("doc", "text", spans(F.octet_length("text"), "runs", "kept").alias("spans"))
+    return texts.join(kept, "doc", "left").select("doc", "text", "carried", spans(F.octet_length("text"), "runs", "kept").alias("spans"))
 
 
 def cut_spans(text: bytes, spans: list[dict]) -> bytes:
@@ -328,22 +331,26 @@ def cut_repeated(df: DataFrame, row_id: str, text: str) -> DataFrame:
     whole characters. Null texts stay null. Rows with equal ids come one after the other,
     and rows without id last.
     """
-    if df.groupBy(row_id).count().where(F.col(row_id).isNull() | (F.col("count") > 1)).isEmpty():
-        rows = df.withColumn("_key", F.col(row_id).cast("bigint"))
-    else:
-        # The second sort column spreads rows with equal ids over many tasks. Written, so that every row keeps its key.
-        ordered = df.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last(row_id), "_row")
-        rows = materialize(ordered.drop("_row").withColumn("_key", F.monotonically_increasing_id()))
+    rows = with_row_keys(df, row_id)
 
     @F.arrow_udf("string")
     def left(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = [t and cut_spans(t.encode(), whole_characters(t.encode(), s)).decode() for t, s in zip(texts.to_pylist(), spans.to_pylist())]
         return pa.array(out, pa.string())
 
-    spans = repeated_passages(rows, "_key", text).where("size(spans) > 0").select(F.col("doc").alias("_doc"), "spans")
-    found = rows.join(spans, F.col("_key") == F.col("_doc"), "left")
-    whole = F.when(F.col("spans").isNull(), F.col(text)).otherwise(left(text, "spans"))
-    return found.select(*[whole.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns])
+    others = [F.col(f"`{c}`") for c in df.columns if c != text]
+    found = repeated_passages(rows, "_key", text, carried=F.struct(F.col(f"`{text}`").isNull().alias("_no_text"), *others))
+    whole = F.when(F.col("carried._no_text"), F.lit(None)).when(F.size("spans") == 0, F.col("text")).otherwise(left("text", "spans"))
+    return found.select(*[whole.alias(c) if c == text else F.col("carried").getField(c).alias(c) for c in df.columns])
+
+
+def with_row_keys(df: DataFrame, row_id: str) -> DataFrame:
+    """The table with a ``_key`` of its own for every row, in the order of ``row_id``; rows without id come last."""
+    if df.groupBy(row_id).count().where(F.col(row_id).isNull() | (F.col("count") > 1)).isEmpty():
+        return df.withColumn("_key", F.col(row_id).cast("bigint"))
+    # The second sort column spreads rows with equal ids over many tasks. Written, so that every row keeps its key.
+    ordered = df.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last(row_id), "_row")
+    return materialize(ordered.drop("_row").withColumn("_key", F.monotonically_increasing_id()))
 
 
 def whole_characters(text: bytes, spans: list[dict] | None) -> list[dict]:
@@ -361,7 +368,8 @@ def whole_characters(text: bytes, spans: list[dict] | None) -> list[dict]:
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes, removed bytes and hash of what is left of every document."""
-    found = repeated_passages(read_corpus(spark, folder, "documents"), "doc_id", "text")
+    docs = with_row_keys(read_corpus(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+    found = repeated_passages(docs, "_key", "text", carried=F.col("doc_id"))
 
     @F.arrow_udf("string")
     def digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -371,7 +379,7 @@ def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["to"] - s["from"])
     return found.select(
-        F.col("doc").alias("doc_id"),
+        F.col("carried").alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),

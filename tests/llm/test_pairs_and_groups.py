@@ -178,3 +178,15 @@ def test_search_matches_full_scores(spark):
 def test_kept_text_hash_is_of_the_rest():
     spans = [{"from": 1, "to": 3}, {"from": 5, "to": 6}]
     assert hashlib.sha256(suffix_dedup.cut_spans(b"abcdefg", spans)).digest() == hashlib.sha256(b"adeg").digest()
+
+
+def test_rows_with_equal_or_no_ids_are_cut_too(spark, tmp_path):
+    """The passage is made up for the test."""
+    passage = "shared passage number one " * 6
+    rows = [(1, passage), (1, passage), (None, "x" + passage), (None, None), (2, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = suffix_dedup.deduplicate_documents(spark, str(tmp_path)).collect()
+    assert [r["doc_id"] for r in got].count(None) == 2 and len(got) == 5
+    assert sum(r["n_bytes"] for r in got) == 3 * len(passage) + 1
+    # The first copy keeps one period; of the last row only its first letter and the end of a window stay.
+    assert sum(r["n_removed"] == r["n_bytes"] > 0 for r in got) == 1
