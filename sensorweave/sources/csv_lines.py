@@ -18,6 +18,7 @@ runs as Spark plans over lines and over (line, column) cells:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -299,13 +300,12 @@ class CsvIngest:
 
     @staticmethod
     def build(
-        source_files: DataFrame, csv_lines: DataFrame, known_time_columns: DataFrame | None = None
+        source_files: DataFrame, csv_lines: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None
     ) -> "CsvIngest":
         """All views over ``source_files`` and their lines.
 
-        ``known_time_columns`` (device_id, time_column) fixes the time column
-        of devices whose first file was ingested earlier; other devices are
-        detected on their first file here.
+        ``choose`` turns the columns detected in these files into the time column of each device
+        (device_id, time_column). By default a device's first file here decides.
         """
         files = registered_files(source_files)
         lines = distinct_lines(csv_lines)
@@ -314,10 +314,7 @@ class CsvIngest:
         cells = csv_cells(data, head)
         typed = infer_numeric(cells, head, files)
         detected = detect_time_columns(cells, typed, head)
-        dev_col = device_time_column(files, detected)
-        if known_time_columns is not None:
-            known = known_time_columns.select("device_id", "time_column")
-            dev_col = known.unionByName(dev_col.join(known, "device_id", "left_anti"))
+        dev_col = choose(detected) if choose else device_time_column(files, detected)
         modes = time_modes(files, head, dev_col)
         times = line_times(data, modes, Formats.of(source_files))
         report = file_report(files, times, modes)
