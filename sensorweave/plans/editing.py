@@ -3,11 +3,10 @@ calibration-set edits."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorweave.functions.formulas import formula_column
 from sensorweave.functions.names import is_humidity_name, is_pressure_name
 from sensorweave.operators.calibrate import calibrated_name
 from sensorweave.operators.calibration_sets import edit_set
@@ -43,47 +42,9 @@ def rename_drop_reorder_columns(spark: SparkSession, folder: str) -> DataFrame:
     return edit_layout(layout.select("device_id", "column_name"), edits)
 
 
-#: Functions a user's formula may call.
-FORMULA_FUNCTIONS = frozenset(
-    "abs acos asin atan atan2 cbrt ceil coalesce cos cosh degrees exp floor greatest if least ln log log10 log2"
-    " mod nullif pi pow power radians round sign sin sinh sqrt tan tanh try_divide".split()
-)
-
-
-def check_formula(spark: SparkSession, formula: str) -> None:
-    """Reject formula text that is not a Spark SQL expression in ``x`` alone.
-
-    The text is analysed against a one-column frame holding only ``x``, so a
-    formula naming another column or a table fails here.  Formulas are never
-    evaluated as Python.
-    """
-    used = {name.lower() for name in re.findall(r"([A-Za-z_]\w*)\s*\(", formula)}
-    if used - FORMULA_FUNCTIONS:
-        raise ValueError(f"formula uses functions that are not allowed: {sorted(used - FORMULA_FUNCTIONS)}")
-    probe = spark.range(1).select(F.lit(1.0).alias("x"))
-    try:
-        probe.select(F.expr(formula)).schema
-    except Exception as exc:
-        raise ValueError(f"formula must be an expression in x only: {formula!r}") from exc
-
-
 def with_formula(df: DataFrame, formula: str, value: str = "value", out: str = "value") -> DataFrame:
-    """Add ``out``: ``formula`` with x bound to ``value`` (a lambda over a one-element array).
-
-    Where the formula has no result, as 1 / x at 0, ``out`` is NULL and the job goes on.
-    """
-    spark = df.sparkSession
-    check_formula(spark, formula)
-    result = F.expr(f"transform(array(`{value}`), x -> CAST(({formula}) AS DOUBLE))")[0]
-    strict = spark.conf.get("spark.sql.ansi.enabled")
-    # An expression keeps the error mode under which it was analysed.
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        derived = df.withColumn(out, result)
-        derived.schema
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", strict)
-    return derived
+    """Add ``out``: ``formula`` with x bound to ``value``; NULL where it has no result, as 1 / x at 0."""
+    return df.withColumn(out, formula_column(formula, F.col(f"`{value}`")))
 
 
 def custom_formula_transform(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorweave.operators.ranking import exact_quantiles
 from sensorweave.operators.stats import histogram
 from sensorweave.operators.xcorr import standardized_pairs
-from sensorweave.plans.editing import check_formula
+from sensorweave.functions.formulas import formula_column
 from sensorweave.sources.calibration_docs import normalize_doc
 
 
@@ -47,6 +47,6 @@ def test_calibration_numbers():
 
 
 def test_formula_may_not_call_other_code(spark):
-    check_formula(spark, "sqrt(x) * 2 + ln(x)")
+    formula_column("sqrt(x) * 2 + ln(x)", F.lit(1.0))
     with pytest.raises(ValueError):
-        check_formula(spark, "reflect('java.lang.Math', 'abs', x)")
+        formula_column("reflect('java.lang.Math', 'abs', x)", F.lit(1.0))
