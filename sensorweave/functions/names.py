@@ -26,8 +26,8 @@ def lower_name(col: Column | str) -> Column:
 
 
 def matches_quantity(col: Column | str, quantity: str) -> Column:
-    """Name contains the quantity's marker (case ignored)."""
-    return lower_name(col).contains(QUANTITY_MARKERS[quantity])
+    """Name contains the quantity's marker, or any other text as it stands (case ignored)."""
+    return lower_name(col).contains(F.lower(F.lit(QUANTITY_MARKERS.get(quantity, quantity))))
 
 
 def is_calibrated_name(col: Column | str) -> Column:

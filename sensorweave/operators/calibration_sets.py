@@ -9,11 +9,14 @@ numeric parameters (the new value must parse as a number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorweave.sources.calibration_docs import NUMERIC_PARAMS, PARAM_ORDER
 
+#: A decimal number as text, spaces around it allowed.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 SET_COLUMNS = ["device_id", "column_name", *PARAM_ORDER]
 
 
@@ -24,7 +27,7 @@ def edit_set(
     add: DataFrame | None = None,
     change: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply edits; returns the edited set plus ``edit_note`` per entry.
+    """Apply edits; returns the edited set. Edits that do not apply change nothing (``edit_log`` tells why).
 
     clear: (device_id); remove: (device_id, column_name); add: (device_id,
     column_name) — new entries get gain 1 and offset 0; change: (device_id,
@@ -67,3 +70,55 @@ def edit_set(
             ],
         )
     return out
+
+
+#: Values that an edit may change.
+EDITED = ("slope", "offset", "gain")
+
+
+def edit_log(edits: DataFrame) -> DataFrame:
+    """Apply edits in order and tell for each whether it was done or why it was refused.
+
+    ``edits`` has ``device_id, edit_no, column_name, action`` and ``changes``, a map from slope,
+    offset or gain to the new value as text. Actions: ``add`` gives gain 1 and offset 0 and is
+    refused as ``duplicate`` if the column is there; ``remove`` and ``change`` are refused as
+    ``unknown`` if it is not; ``change`` as ``not a number`` if any value is null or no number.
+    Adds ``outcome`` and the column's values after the edit.
+    """
+    # Edits of different columns never meet, so each column's edits are followed by themselves.
+    until = Window.partitionBy("device_id", "column_name").orderBy("edit_no")
+    before = until.rowsBetween(Window.unboundedPreceding, -1)
+    # After an add the column is there, and after a remove it is not, done or refused.
+    present = F.coalesce(F.last(F.when(F.col("action") != "change", F.col("action") == "add"), True).over(before), F.lit(False))
+    is_number = lambda _, v: v.isNotNull() & F.coalesce(v.rlike(NUMBER_TEXT), F.lit(False))
+    numbers = F.size(F.map_filter("changes", is_number)) == F.size("changes")
+    outcome = (
+        F.when((F.col("action") == "add") & F.col("_present"), "duplicate")
+        .when((F.col("action") != "add") & ~F.col("_present"), "unknown")
+        .when((F.col("action") == "change") & ~F.coalesce(numbers, F.lit(True)), "not a number")
+        .otherwise("done")
+    )
+    done = edits.withColumn("_present", present).withColumn("outcome", outcome).drop("_present")
+
+    def value_after(name: str) -> Column:
+        given = F.try_element_at("changes", F.lit(name))
+        fresh = {"gain": F.lit(1.0), "offset": F.lit(0.0)}.get(name, F.lit(None).cast("double"))
+        # A struct tells "set to null" from "not set".
+        event = (
+            F.when(F.col("outcome") != "done", None)
+            .when(F.col("action") == "add", F.struct(fresh.alias("v")))
+            .when(F.col("action") == "remove", F.struct(F.lit(None).cast("double").alias("v")))
+            .when(F.map_contains_key("changes", name), F.struct(F.trim(given).try_cast("double").alias("v")))
+        )
+        return F.last(event, True).over(until)["v"]
+
+    return done.withColumns({name: value_after(name) for name in EDITED})
+
+
+def sets_after(log: DataFrame) -> DataFrame:
+    """Each device's set after its last edit: ``device_id, column_name, slope, offset, gain``."""
+    last = log.groupBy("device_id", "column_name").agg(
+        F.max_by(F.struct(*EDITED), "edit_no").alias("_v"),
+        F.max(F.when(F.col("action") != "change", F.struct("edit_no", "action"))).alias("_last"),
+    )
+    return last.where(F.col("_last.action") == "add").select("device_id", "column_name", "_v.*")

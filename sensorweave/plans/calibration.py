@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -382,6 +383,20 @@ def select_channels_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+SELECT_CHANNELS_BY_TEXT_SQL = """
+SELECT DISTINCT device_id, t.text, contains(lower(channel), 'cal') AS include_cal, channel
+FROM readings CROSS JOIN (VALUES ('wind'), ('BME'), ('_v'), ('rh'), ('°C')) t(text)
+WHERE contains(lower(channel), lower(t.text))
+"""
+
+
+def select_channels_by_text(spark: SparkSession, folder: str, texts: Sequence[str] = ("wind", "BME", "_v", "rh", "°C")) -> DataFrame:
+    """Channels per device whose name contains each of ``texts``, split by calibrated or not; case is ignored."""
+    names = read_table(spark, folder, "readings").select("device_id", "channel").distinct()
+    typed = names.select("device_id", F.explode(F.array(*map(F.lit, texts))).alias("text"), is_calibrated_name("channel").alias("include_cal"), "channel")
+    return typed.where(F.contains(F.lower("channel"), F.lower("text")))
+
+
 CHANNEL_FAMILY_INFO_SQL = """
 WITH ch AS (SELECT DISTINCT channel, string_split(channel, '_') AS p, lower(channel) AS n FROM readings),
 x AS (SELECT channel,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.operators.compare import pairs, regression_table, with_reference
 from sensorweave.operators.ordered import windowed
-from sensorweave.operators.stats import box_stats
+from sensorweave.operators.stats import box_stats, outlier_points
 from sensorweave.plans.cells import CELLS_CTE, cells_of
 from sensorweave.sources.tables import read_table
 
@@ -96,6 +96,27 @@ def bias_boxplot(spark: SparkSession, folder: str) -> DataFrame:
     return box_stats(dev, ["device_id", "channel"], "dev")
 
 
+BIAS_OUTLIER_POINTS_SQL = PAIRS_CTE + """
+, k AS (SELECT device_id, channel, ts, y, x, y - x AS dev FROM pairs),
+q AS (SELECT device_id, channel, quantile_cont(dev, 0.25) AS q1, quantile_cont(dev, 0.75) AS q3 FROM k GROUP BY ALL),
+w AS (SELECT q.device_id, q.channel,
+             least(q.q1, min(CASE WHEN k.dev >= q.q1 - 1.5 * (q.q3 - q.q1) THEN k.dev END)) AS wl,
+             greatest(q.q3, max(CASE WHEN k.dev <= q.q3 + 1.5 * (q.q3 - q.q1) THEN k.dev END)) AS wh
+      FROM q JOIN k USING (device_id, channel) GROUP BY q.device_id, q.channel, q.q1, q.q3)
+SELECT device_id, channel, ts, y AS value, x AS reference_value, dev, CASE WHEN dev < wl THEN 'low' ELSE 'high' END AS side
+FROM k JOIN w USING (device_id, channel) WHERE dev < wl OR dev > wh
+"""
+
+
+def bias_outlier_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Single points that the bias box plots draw beyond their whiskers."""
+    cells, devices = _inputs(spark, folder)
+    dev = pairs(cells, devices).select(
+        "device_id", "channel", "ts", "value", F.col("ref").alias("reference_value"), (F.col("value") - F.col("ref")).alias("dev")
+    )
+    return outlier_points(dev, ["device_id", "channel"], "dev")
+
+
 BIAS_RANKING_SQL = PAIRS_CTE + """
 , s AS (SELECT device_id, channel, count(*) AS n, avg(y - x) AS mean_dev, stddev_samp(y - x) AS std_dev
         FROM pairs GROUP BY ALL)

@@ -62,6 +62,42 @@ def timeseries_plot_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reduce_lines(rows: DataFrame, pixels: int = 1000) -> DataFrame:
+    """The few rows of each line that draw the same line on a plot ``pixels`` wide.
+
+    ``rows`` are those of ``timeseries_plot_data``. Each pixel column keeps the first, last, lowest
+    and highest known value. ``gap_before`` breaks the line where the row before the column's
+    first value is missing.
+    """
+    spans = rows.groupBy("plot_id").agg(F.min(to_micros("ts")).alias("_t0"), F.max(to_micros("ts")).alias("_t1"))
+    # Whole numbers, so that no row slips over a border.
+    place = F.expr(f"CASE WHEN _t1 = _t0 THEN 0 ELSE least((_t - _t0) * {int(pixels)}L div (_t1 - _t0), {int(pixels) - 1}) END")
+    placed = rows.join(spans, "plot_id").withColumn("_t", to_micros("ts")).withColumn("pixel", place.cast("int"))
+    known = F.col("value").isNotNull()
+    point = lambda t, v: F.struct(t.alias("ts"), v.alias("value"))
+    columns = placed.groupBy("plot_id", "channel", "position", "pixel").agg(
+        F.min("ts").alias("_start"),
+        F.max(F.struct("ts", F.col("value").isNull().alias("gap")))["gap"].alias("_ends_in_gap"),
+        F.min(F.when(known, F.struct("ts", "value"))).alias("_first"),
+        F.max(F.when(known, F.struct("ts", "value"))).alias("_last"),
+        F.min(F.when(known, F.struct("value", "ts"))).alias("_low"),
+        F.min(F.when(known, F.struct((-F.col("value")).alias("less"), "ts"))).alias("_high"),
+    )
+    # At most one row per pixel column here.
+    earlier = F.lag("_ends_in_gap", 1, False).over(Window.partitionBy("plot_id", "channel").orderBy("pixel"))
+    gap = (F.col("_first.ts") > F.col("_start")) | earlier
+    low, high = point(F.col("_low.ts"), F.col("_low.value")), point(F.col("_high.ts"), -F.col("_high.less"))
+    kept = columns.withColumn("_gap", gap).where("_first is not null").select(
+        "plot_id", "channel", "position", "pixel", "_gap", "_first", F.explode(F.array_distinct(F.array("_first", "_last", low, high))).alias("p")
+    )
+    return kept.select("plot_id", "channel", "position", "p.ts", "pixel", "p.value", (F.col("_gap") & (F.col("p.ts") == F.col("_first.ts"))).alias("gap_before"))
+
+
+def reduced_plot_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-series plots of any length, reduced to what 1000 pixels can show."""
+    return reduce_lines(timeseries_plot_data(spark, folder))
+
+
 AXIS_PLOT_DATA_SQL = CELLS_CTE + """
 , fr AS (SELECT device_id, ts, row_number() OVER (PARTITION BY device_id ORDER BY ts) - 1 AS i
          FROM (SELECT DISTINCT device_id, ts FROM cells)),
