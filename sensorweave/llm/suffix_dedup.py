@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.llm.common import read_corpus, text_buffer
+from sensorweave.llm.common import delete_finished_shuffles, read_corpus, text_buffer
 from sensorweave.session import materialize
 
 LENGTH = 100
@@ -291,8 +291,10 @@ def repeated_passages(df: DataFrame, row_id: str, text: str, hot: int = HOT, car
     # Written first, so that the join below can split the runs of a frequent key over several tasks.
     counts = runs.groupBy("key").agg(F.count("*").alias("n"))
     shared = materialize(counts.where("n > 1").select("key", (F.col("n") > hot).alias("hot")))
+    delete_finished_shuffles(df.sparkSession)
     run = F.struct(F.col("start").cast("int").alias("start"), F.col("count").cast("int").alias("count"), "key", "hot")
     listed = materialize(runs.join(shared, "key").groupBy("doc").agg(F.collect_list(run).alias("runs")))
+    delete_finished_shuffles(df.sparkSession)
 
     # Both uses of this join read all of its columns, so the texts are only moved once.
     texts = docs.join(listed, "doc", "left")
