@@ -35,7 +35,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WINDOW = 4096
 
 #: Text encoded at once, in bytes.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 12_000_000
 
 _ODD_SPACE = re.compile(r"\s |\s\Z")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \s*\S)")
