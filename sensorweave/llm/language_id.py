@@ -190,10 +190,16 @@ def predict_language(net: ByteNetwork, df: DataFrame, text: str) -> Column:
 
 
 def identify_documents(spark: SparkSession, folder: str, per_label: int = 1500) -> DataFrame:
-    """Language of every document; a quarter of the rows is held out from learning."""
+    """Language of every document; a quarter of the rows is held out from learning.
+
+    Without any labelled text, every document is ``und`` with score 0.
+    """
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = id_remainder("doc_id", 4) == 2
-    net = train(*labelled_windows(docs.where(~held_out), "text", "lang", per_label))
+    windows, labels, languages = labelled_windows(docs.where(~held_out), "text", "lang", per_label)
+    if not languages:
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    net = train(windows, labels, languages)
     found = docs.select("doc_id", held_out.alias("held_out"), predict_language(net, docs, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 

@@ -6,7 +6,10 @@ lengths come from dynamic programming over the histogram of all lengths.
 
 from __future__ import annotations
 
-import numpy as np
+from collections import deque
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,56 +25,59 @@ def piece_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(PIECE)), F.lit(0))
 
 
-def bucket_lengths(longest: np.ndarray, rows: np.ndarray, total: np.ndarray, buckets: int) -> list[int]:
-    """Bucket lengths that minimise all padding.
+def bucket_lengths(lengths: Sequence[int], rows: Sequence[int], buckets: int) -> list[int]:
+    """Bucket lengths that minimise all padding, for ``rows`` sequences of each of the ascending ``lengths``.
 
-    The histogram bins are sorted by length: ``longest`` is the longest length in a
-    bin, ``rows`` its rows and ``total`` the sum of its lengths. A bucket covers
-    neighbouring bins and pads their rows to the longest. best[j] is the least
-    padding of the first j bins; each further bucket extends all of them at once.
+    A bucket covers neighbouring lengths and pads their rows to the longest. With the
+    lengths before i in earlier buckets, padding up to length x costs a line in x: it
+    rises by one for each row from i on. So each further bucket takes, for ever larger x,
+    the lowest of a set of lines, and only the lower hull of these lines is kept. The
+    time grows with the number of distinct lengths, and whole numbers keep it exact.
     """
-    n = len(longest)
-    if not n:
-        return []
-    count = np.concatenate([[0], np.cumsum(rows, dtype=np.float64)])
-    summed = np.concatenate([[0], np.cumsum(total, dtype=np.float64)])
-    best, cuts = np.full(n + 1, np.inf), []
-    best[0] = 0
-    for _ in range(min(buckets, n)):
-        nxt, cut = best.copy(), np.full(n + 1, -1)
-        for j in range(1, n + 1):
-            padding = best[:j] + longest[j - 1] * (count[j] - count[:j]) - (summed[j] - summed[:j])
-            i = int(np.argmin(padding))
-            if padding[i] < nxt[j]:
-                nxt[j], cut[j] = padding[i], i
-        best, cuts = nxt, [*cuts, cut]
-    lengths, j = [], n
+    n = len(lengths)
+    count = [0, *accumulate(rows)]
+    summed = [0, *accumulate(x * r for x, r in zip(lengths, rows))]
+    # Padding of the first j lengths in one bucket, then in one more each time.
+    best = [0] + [lengths[j] * count[j + 1] - summed[j + 1] for j in range(n)]
+    cuts = [[0] * (n + 1)]
+    for used in range(1, min(buckets, n)):
+        fewest, cut, hull = best[:], [0] * (n + 1), deque()
+        for j in range(used + 1, n + 1):
+            # The line of a last bucket that starts after the first j - 1 lengths: height at x = 0, and fall per x.
+            height, fall = best[j - 1] + summed[j - 1], count[j - 1]
+            while len(hull) > 1:
+                (h1, f1, _), (h2, f2, _) = hull[-2], hull[-1]
+                if (height - h1) * (f2 - f1) > (h2 - h1) * (fall - f1):
+                    break
+                hull.pop()
+            hull.append((height, fall, j - 1))
+            x = lengths[j - 1]
+            while len(hull) > 1 and hull[1][0] - hull[1][1] * x <= hull[0][0] - hull[0][1] * x:
+                hull.popleft()
+            height, fall, cut[j] = hull[0]
+            fewest[j] = height - fall * x + x * count[j] - summed[j]
+        best, cuts = fewest, [*cuts, cut]
+    chosen, j = [], n
     for cut in reversed(cuts):
-        if j and cut[j] >= 0:
-            lengths.append(int(longest[j - 1]))
-            j = int(cut[j])
-    return lengths[::-1]
+        if j:
+            chosen.append(lengths[j - 1])
+            j = cut[j]
+    return chosen[::-1]
 
 
 def pack_by_length(df: DataFrame, row_id: str, length: Column, buckets: int = 16, token_budget: int = 65536) -> DataFrame:
     """Give every row its length bucket, batch and place: all rows appear exactly once.
 
     A batch holds as many rows as fit ``token_budget`` at the bucket's length; a row
-    longer than the budget is a batch of its own. Histogram bins have width one up to
-    256 tokens and then 128 bins per doubling, so the driver sees a few thousand bins
-    whatever the input. Null lengths count as 0. An empty table gives an empty result.
+    longer than the budget is a batch of its own. The driver sees one row per distinct
+    length; n of them need at least n * n / 2 tokens in the table, so they stay few.
+    Null lengths count as 0. An empty table gives an empty result.
     """
     size = F.coalesce(length, F.lit(0)).cast("long")
     # Stored once: the histogram, the sort and the numbering all need the lengths, not the texts.
     rows = materialize(df.select(F.col(row_id).alias("row_id"), size.alias("length")))
-    width = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest("length", F.lit(1)))) - 7, F.lit(0)))
-    bins = (
-        rows.groupBy(F.floor(F.col("length") / width).alias("step"), width.alias("width"))
-        .agg(F.max("length").alias("longest"), F.count("*").alias("rows"), F.sum("length").alias("total"))
-        .orderBy("longest")
-        .collect()
-    )
-    lengths = bucket_lengths(*(np.array([b[k] for b in bins], np.int64) for k in ("longest", "rows", "total")), buckets)
+    bins = rows.groupBy("length").count().orderBy("length").collect()
+    lengths = bucket_lengths([b["length"] for b in bins], [b["count"] for b in bins], buckets)
     table = F.array(*[F.lit(x) for x in lengths]).cast("array<bigint>")
     # The first bucket that is long enough.
     bucket = F.size(F.filter(table, lambda x: x < F.col("length")))

@@ -46,6 +46,13 @@ def test_unlabelled_rows_with_letters_stay(spark):
     assert [r["text"] for r in language_id.keep_identified(df, "text", "lang").collect()] == ["abc"]
 
 
+def test_documents_without_any_label(spark, tmp_path):
+    rows = [(1, "some text", None), (2, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = language_id.identify_documents(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["lang_pred"], r["score"]) for r in got) == [(1, "und", 0.0), (2, "und", 0.0)]
+
+
 def test_toxicity_sees_disguised_words(spark):
     """Insults in these rows are made up for the test."""
     rng = random.Random(4)
@@ -192,19 +199,22 @@ def test_numbers_have_no_gaps(spark):
         assert sorted(numbers) == list(range(len(numbers)))
 
 
-def test_bucket_lengths_are_optimal():
+@pytest.mark.parametrize("longest_of_all", [60, 5000])
+def test_bucket_lengths_are_optimal(longest_of_all):
     rng = np.random.default_rng(2)
-    longest = np.sort(rng.choice(np.arange(1, 60), 9, replace=False))
-    rows = rng.integers(1, 20, 9)
 
-    def padding(lengths):
+    def padding(lengths, longest, rows):
         return sum(n * (min(x for x in lengths if x >= size) - size) for size, n in zip(longest, rows))
 
-    for buckets in (1, 2, 3, 4, 20):
-        got = packing.bucket_lengths(longest, rows, rows * longest, buckets)
-        choices = combinations(longest[:-1], min(buckets, 9) - 1)
-        assert padding(got) == min(padding([*c, longest[-1]]) for c in choices)
-        assert len(got) <= buckets
+    for _ in range(20):
+        longest = np.sort(rng.choice(np.arange(longest_of_all), 9, replace=False)).tolist()
+        rows = rng.integers(1, 20, 9).tolist()
+        for buckets in (1, 2, 3, 4, 20):
+            got = packing.bucket_lengths(longest, rows, buckets)
+            choices = combinations(longest[:-1], min(buckets, 9) - 1)
+            assert padding(got, longest, rows) == min(padding([*c, longest[-1]], longest, rows) for c in choices)
+            assert len(got) <= buckets
+    assert packing.bucket_lengths([], [], 4) == []
 
 
 def test_every_row_is_packed_once(spark):
