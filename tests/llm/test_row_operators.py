@@ -246,12 +246,37 @@ def test_edited_benchmark_passages_are_found(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     (index,) = decontamination.benchmark_blocks(bench, "item_id", "text")
     found = {r["id"]: [x["item_id"] for x in r["f"]] for r in docs.select("id", decontamination.passages(index, docs, "text").alias("f")).collect()}
-    assert found == {**{i: [i] for i in range(6)}, **{i: [] for i in range(10, 15)}}
+    assert found == {**{i: [i] for i in range(6)}, **{i: [] for i in range(10, 14)}, 14: [7]}
     kept = decontamination.drop_contaminated(docs, "text", bench)
     assert sorted(r["id"] for r in kept.collect()) == list(range(10, 15))
     assert decontamination.drop_contaminated(docs, "text", bench.limit(0)).count() == len(rows)
 
 
+def held_items(spark, bench, texts):
+    (index,) = decontamination.benchmark_blocks(spark.createDataFrame(bench, "item_id long, text string"), "item_id", "text")
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    return [sorted((x["item_id"] or 0) for x in r[0]) for r in df.select(decontamination.passages(index, df, "text")).collect()]
+
+
+def test_short_repeated_and_unnamed_benchmark_items(spark):
+    long = "an item of the benchmark that has no id"
+    bench = [(None, long), (3, long.upper()), (3, long), (4, "ox"), (5, " B2 "), (6, ""), (7, "é")]
+    texts = [f"here is {long}.", "an OX, b2", "oxen fox b22", "é", "née", "", "o", None]
+    assert held_items(spark, bench, texts) == [[0, 3], [4, 5], [], [7], [], [], [], []]
+
+
+def test_items_that_share_a_phrase(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choice("aeiklmnorst") for _ in range(rng.randint(3, 8))) for _ in range(n))
+    phrase = "Which of the following statements is correct about "
+    # Long items are told apart by their rare text, the last ones by all of it.
+    bench = [(i, phrase + prose(n)) for i, n in enumerate([60] * 40 + [20] * 40 + [3] * 40, 1)]
+    (index,) = decontamination.benchmark_blocks(spark.createDataFrame(bench, "item_id long, text string"), "item_id", "text")
+    assert [i.q for i in index] == [8, 5, 8]
+    texts = [f"{prose(30)} {text[:70]}#{text[71:]} {prose(30)}" for _, text in bench] + [phrase + prose(50)] * 40
+    assert held_items(spark, bench, texts) == [[i] for i, _ in bench] + [[]] * 40
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 120), (120, 110), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
