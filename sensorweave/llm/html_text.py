@@ -1,9 +1,12 @@
 """Main text of web pages, found with the layout that pages of a host share.
 
-Everything is kept that no tag or name marks as menu, advert, comment or the like.
-Names can mislead: ``with-sidebar`` may wrap a whole article. So every page proposes the
-container that holds its article, written as a path of tags and classes without numbers,
-the pages of a host vote, and no name drops an element on the winning path.
+A page first leaves out what a tag or name marks as menu, advert, comment or the like. Its
+other containers, written as paths of tags and classes without numbers, are candidates for
+the article, and the pages of a host vote on them. A container that holds the same text on
+most pages loses: it is a notice or a menu without a telling name. The text of a page comes
+from the other containers. Names can also mislead: ``with-sidebar`` may wrap a whole
+article. So pages also vote for the container that holds most of the article, and no name
+drops an element on that path.
 """
 
 from __future__ import annotations
@@ -11,21 +14,24 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sensorweave.llm.common import read_corpus
 from sensorweave.llm.url_filter import url_host
+from sensorweave.session import materialize
 
 #: A tag up to its ``>``. Quotes hold a value only after ``=``, and one that never closes is a plain character.
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)|<(!--|[!?/])""")
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
-DIGITS = re.compile(r"\d+")
+#: Numbers that stand apart in a name, as in ``post-17``; in ``col2`` the digit tells containers apart.
+NUMBER = re.compile(r"(?<![^\W_])\d+")
 
 #: Elements without content, and elements whose content is not markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,8 +54,20 @@ MARKS = frozenset(
 REPLIES = frozenset("comment comments commentlist reply replies respond disqus".split())
 #: Opening one of these closes an open one of the others, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that are judged as a whole; others, such as headings and lists, belong to the nearest one around them.
+CONTAINERS = frozenset("html body main article section div center details".split())
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot".split())
 
+#: A container loses if one text fills it on most of the pages that have it, on at least so many pages
+#: and on at least this share of the host, so a host has at most ten times as many losers as a page has containers.
+LEAST_PAGES = 3
+LEAST_SHARE = 0.1
+
+#: A host with more than one in so many pages is spread over several tasks.
+SPREAD = 1000
+
+BALLOT = "struct<article: string, containers: array<struct<path: string, content: bigint>>>"
+
 
 def _described(attributes: str, tag: str) -> tuple[str, bool, dict[str, frozenset[str]]]:
     """Path step of an element, whether it never holds article text, and its names with the marked words in each."""
@@ -64,7 +82,7 @@ def _described(attributes: str, tag: str) -> tuple[str, bool, dict[str, frozense
                 if words := MARKS.intersection(re.split(r"[^a-z]+", name)):
                     names[name] = words
             if key == "class":
-                step = tag + "".join(f".{c}" for c in sorted(set(DIGITS.sub("", value).split())))
+                step = tag + "".join(f".{c}" for c in sorted(set(NUMBER.sub("", value).split())))
     return step, outside, {} if tag in ("html", "body", "article", "main") else names
 
 
@@ -221,34 +239,85 @@ def best_path(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.9) ->
     return ">".join(max(fitting, key=len, default=()))
 
 
-def main_text(page: str, path: str | None) -> str:
-    """All blocks of the article, joined by an empty line; ``path`` is where pages of this host hold it."""
-    return "\n\n".join(block for _, block in read_blocks(page, tuple((path or "").split(">"))))
+def container(path: tuple[str, ...]) -> str:
+    """Path of the nearest container around a block."""
+    depth = len(path)
+    while depth and path[depth - 1].split(".", 1)[0] not in CONTAINERS:
+        depth -= 1
+    return ">".join(path[:depth])
+
+
+def page_ballot(page: str) -> dict:
+    """What a page has to say about its host: where its article lies, and a fingerprint of the text in each container."""
+    blocks, texts = read_blocks(page), {}
+    for path, block in blocks:
+        texts.setdefault(container(path), xxhash.xxh64()).update(f"{block}\n".encode("utf-8", "replace"))
+    content = [{"path": path, "content": int.from_bytes(text.digest(), signed=True)} for path, text in texts.items()]
+    return {"article": best_path(blocks), "containers": content}
+
+
+def main_text(page: str, path: str | None, losers: Collection[str] = ()) -> str:
+    """All blocks of the article, joined by an empty line.
+
+    ``path`` is where pages of this host hold their article, and ``losers`` are the containers
+    that the host voted out. If these hold most of a page, the page is unlike its host or a
+    copy, and it keeps all of its own containers.
+    """
+    blocks = read_blocks(page, tuple((path or "").split(">")))
+    won = [block for place, block in blocks if container(place) not in losers] if losers else []
+    if 2 * sum(map(len, won)) < sum(len(block) for _, block in blocks) or not losers:
+        won = [block for _, block in blocks]
+    return "\n\n".join(won)
+
+
+def host_layouts(rows: DataFrame) -> DataFrame:
+    """What the pages of each ``host`` voted for: ``host, pages, article, losers``.
+
+    Equal ballots are counted first, so a host with a third of all pages is spread over its
+    tasks, and copies of a page have one voice about its containers. Ties between article
+    paths go to the one that sorts first.
+    """
+
+    @F.arrow_udf(BALLOT)
+    def ballot(pages: pa.Array) -> pa.Array:
+        content = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64())]))
+        return pa.array([page_ballot(p or "") for p in pages.to_pylist()], pa.struct([("article", pa.string()), ("containers", content)]))
+
+    # Stored once: the pages are parsed for it.
+    ballots = materialize(rows.select("host", ballot("page").alias("b")).groupBy("host", "b").agg(F.count("*").alias("n")))
+    sizes = ballots.groupBy("host").agg(F.sum("n").alias("pages"), F.count("*").alias("different"))
+    votes = ballots.where("b.article <> ''").groupBy("host", "b.article").agg(F.sum("n").alias("n"))
+    article = votes.groupBy("host").agg(F.min(F.struct(-F.col("n"), "article"))["article"].alias("article"))
+    held = ballots.select("host", F.inline("b.containers")).groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    held = held.groupBy("host", "path").agg(F.max("n").alias("same"), F.sum("n").alias("all")).join(sizes, "host")
+    lost = (2 * F.col("same") > F.col("all")) & (F.col("same") >= F.greatest(F.lit(LEAST_PAGES), LEAST_SHARE * F.col("different")))
+    losers = held.where(lost).groupBy("host").agg(F.collect_list("path").alias("losers"))
+    return sizes.drop("different").join(article, "host", "left").join(losers, "host", "left")
 
 
 def extract_main_text(df: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
     """Main text of every row: ``page_id, url, text``; a null page has an empty text.
 
-    Each page votes with one voice for its container path. Votes are counted per host and
-    path first, so a host with a third of all pages is spread over its tasks, and ties go
-    to the path that sorts first. Pages without a host vote together.
+    Pages without a host vote together. An empty table gives an empty result.
     """
 
     @F.arrow_udf("string")
-    def proposed(pages: pa.Array) -> pa.Array:
-        return pa.array([best_path(read_blocks(p or "")) for p in pages.to_pylist()], pa.string())
-
-    @F.arrow_udf("string")
-    def extracted(pages: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(p or "", q) for p, q in zip(pages.to_pylist(), paths.to_pylist())], pa.string())
+    def extracted(pages: pa.Array, paths: pa.Array, losers: pa.Array) -> pa.Array:
+        rows = zip(pages.to_pylist(), paths.to_pylist(), losers.to_pylist())
+        return pa.array([main_text(p or "", path, frozenset(lost or ())) for p, path, lost in rows], pa.string())
 
     rows = df.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.col(page).alias("page"))
     rows = rows.withColumn("host", url_host("url"))
-    votes = rows.select("host", proposed("page").alias("path")).where("path <> ''").groupBy("host", "path").count()
-    order = W.partitionBy("host").orderBy(F.desc("count"), "path")
-    winners = votes.withColumn("place", F.row_number().over(order)).where("place = 1").select("host", "path")
-    return rows.join(winners, "host", "left").select(
-        F.col("id").alias(page_id), F.col("url").alias(url), extracted("page", "path").alias("text")
+    layouts = materialize(host_layouts(rows))
+    total = layouts.agg(F.sum("pages")).first()[0] or 1
+    layouts = layouts.withColumn("parts", F.floor(F.col("pages") * SPREAD / total) + 1)
+    # At most SPREAD hosts are that large.
+    large = F.broadcast(layouts.where("parts > 1").select("host", "parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("parts")), F.lit(0))
+    rows = rows.join(large, "host", "left").withColumn("part", part).drop("parts")
+    layouts = layouts.select("host", "article", "losers", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return rows.join(layouts, ["host", "part"], "left").select(
+        F.col("id").alias(page_id), F.col("url").alias(url), extracted("page", "article", "losers").alias("text")
     )
 
 

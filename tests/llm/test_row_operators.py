@@ -117,6 +117,27 @@ def test_main_text(spark):
     assert len(got) == 8
 
 
+def test_hosts_vote_out_boxes_without_telling_names(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choice("aeiklmnorst") for _ in range(rng.randint(3, 8))) for _ in range(n))
+    boxes = '<div class="c1"><h3>Hello</h3>Subscribe to our weekly letter</div>', '<div class="c2"><p>More from this site</div>'
+    rows, texts = [], {}
+    for i in range(50):
+        parts = [f"Title {i}", prose(4), "Summary", prose(30), prose(20)]
+        title, lead, heading, body, second = parts
+        article = f'<div class="c3"><h1>{title}</h1><p class="lead">{lead}</p><h2>{heading}</h2><p>{body}</div>'
+        page = f'<body>{boxes[0]}{article}<div class="c4">{second}</div>{boxes[1]}</body>'
+        rows.append((i, f"http://a.org/{i}", page))
+        texts[i] = "\n\n".join(parts)
+    # A page of only such a box, copies of one page on a host of their own, and a host too small to vote.
+    rows += [(50, "http://a.org/box", boxes[0])] + [(i, f"http://b.org/{i}", rows[0][2]) for i in (51, 52, 53, 54)] + [(55, "http://c.org/", rows[1][2])]
+    whole = lambda i: f"Hello\n\nSubscribe to our weekly letter\n\n{texts[i]}\n\nMore from this site"
+    texts |= {50: "Hello\n\nSubscribe to our weekly letter", **{i: whole(0) for i in (51, 52, 53, 54)}, 55: whole(1)}
+    df = spark.createDataFrame(rows, "id int, u string, h string")
+    assert {r["id"]: r["text"] for r in html_text.extract_main_text(df, "id", "u", "h").collect()} == texts
+    assert html_text.extract_main_text(df.limit(0), "id", "u", "h").count() == 0
+
+
 def read_page(page):
     return html_text.main_text(page, html_text.best_path(html_text.read_blocks(page)))
 
