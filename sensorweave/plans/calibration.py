@@ -39,6 +39,7 @@ from sensorweave.operators.polynomials import fit_polynomial
 from sensorweave.plans.cells import CELLS_CTE, cells_of
 from sensorweave.plans.comparison import PAIRS_CTE
 from sensorweave.plans.series import non_reference
+from sensorweave.session import output_folder
 from sensorweave.sources.tables import read_table
 
 KEYS = ["device_id", "channel"]
@@ -153,10 +154,11 @@ def ready_fits(cells: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def apply_calculated_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit linear calibrations and apply the Ready ones as (CALd) channels."""
+    """Fit linear calibrations, store the Ready ones as each device's set and apply them as (CALd) channels."""
     cells = cells_of(spark, folder)
-    fits = ready_fits(cells, read_table(spark, folder, "devices"))
-    return apply_linear(cells, fits)
+    path = output_folder(spark, "calculated-calibrations")
+    ready_fits(cells, read_table(spark, folder, "devices")).write.mode("errorifexists").parquet(path)
+    return apply_linear(cells, spark.read.parquet(path))
 
 
 MANUAL_CALIBRATION_SQL = CELLS_CTE + """

@@ -21,7 +21,7 @@ from sensorweave.sources.calibration_docs import (
     rejected_docs,
     set_documents,
 )
-from sensorweave.session import latest_version, version_name
+from sensorweave.session import latest_version, materialize, output_folder, version_name
 from sensorweave.sources.tables import read_table
 
 
@@ -30,8 +30,8 @@ def calibration_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_calibration_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """One current calibration set per device from its saved documents."""
-    return calibration_sets(spark, folder)
+    """One current calibration set per device from its saved documents, as stored beside the rejected ones."""
+    return spark.read.parquet(run_import(spark, folder, output_folder(spark, "calibration-import"))["current"])
 
 
 def run_import(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
@@ -60,8 +60,10 @@ def read_current_sets(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 
 def export_calibration_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's current set as one JSON document {column: {param: value}}."""
-    return set_documents(calibration_sets(spark, folder))
+    """Write each device's current set as one JSON document {column: {param: value}}; the documents."""
+    docs = materialize(set_documents(calibration_sets(spark, folder)))
+    write_calibration_json(docs, output_folder(spark, "calibration-json"))
+    return docs
 
 
 def write_calibration_json(docs: DataFrame, out_dir: str) -> None:
@@ -166,23 +168,28 @@ def merged_calibrations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_calculated_calibrations(spark: SparkSession, folder: str) -> DataFrame:
-    """The calibration sets to save after fitting every channel onto its reference."""
-    return merged_calibrations(spark, folder).select(
+    """Fit every channel onto its reference and save the merged calibration sets; their entries."""
+    merged = materialize(merged_calibrations(spark, folder))
+    write_sets(merged, calibration_rejected_docs(spark, folder), output_folder(spark, "stored-calibrations"))
+    return merged.select(
         "device_id", "column_name", "method", "slope", "offset", "gain", "temp_column", "temp_coeff", "ref_temp",
         "correction_factor", "status", "calculated",
     )
 
 
-def run_store_calculated(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Write the merged sets, one JSON document per device, and the rejected documents."""
+def write_sets(sets: DataFrame, rejected: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write calibration sets, one JSON document per device, and the rejected documents."""
     paths = {name: os.path.join(out_dir, name) for name in ("documents", "rejected")}
-    write_calibration_json(
-        set_documents(merged_calibrations(spark, folder), (*PARAM_ORDER, *FIT_DETAILS)), paths["documents"]
-    )
-    calibration_rejected_docs(spark, folder).write.mode("errorifexists").parquet(paths["rejected"])
+    write_calibration_json(set_documents(sets, (*PARAM_ORDER, *FIT_DETAILS)), paths["documents"])
+    rejected.write.mode("errorifexists").parquet(paths["rejected"])
     return paths
 
 
+def run_store_calculated(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Write the merged sets and the rejected documents below ``out_dir``."""
+    return write_sets(merged_calibrations(spark, folder), calibration_rejected_docs(spark, folder), out_dir)
+
+
 def effect_report(paired: DataFrame, sets: DataFrame) -> DataFrame:
     """Mean and root mean square error against the reference, before and after calibration."""
     before = F.col("value") - F.col("ref")

@@ -43,25 +43,20 @@ def calibrated_hourly(ingest: CsvIngest, sets: DataFrame) -> DataFrame:
     return with_calibrated_columns(materialize(process(cells)), sets).withColumnRenamed("channel", "column_name")
 
 
-def csv_calibrated_hourly(root: str, source_files: DataFrame, calibrations: DataFrame) -> DataFrame:
-    """Read the registered files below ``root`` and return their calibrated hourly frames."""
-    lines = registered_lines(source_files.sparkSession, root, source_files)
-    return calibrated_hourly(CsvIngest.build(source_files, lines), current_sets(parse_docs(calibrations)))
-
+def export_calibrated_hourly(root: str, source_files: DataFrame, calibrations: DataFrame, out_dir: str) -> DataFrame:
+    """Read the registered files below ``root``, write their calibrated hourly frames and return them.
 
-def run_csv_calibrated_export(
-    root: str, source_files: DataFrame, calibrations: DataFrame, out_dir: str
-) -> dict[str, str]:
-    """Write one CSV file per device, the parse report, left-out devices and rejected documents.
-
-    A file holds the time first, then all columns and the observation count.
+    Below ``out_dir`` stand ``csv`` with one file per device, ``parse_report``, ``left_out``
+    and ``rejected`` documents. A file holds the time first, then all columns and the
+    observation count.
     """
-    ingest = CsvIngest.build(source_files, registered_lines(source_files.sparkSession, root, source_files))
+    lines = registered_lines(source_files.sparkSession, root, source_files)
+    ingest = CsvIngest.build(source_files, lines, stored=True)
     documents = parse_docs(calibrations)
     reports = {"parse_report": ingest.report, "left_out": ingest.left_out, "rejected": rejected_docs(documents)}
     for name, rows in reports.items():
         rows.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
-    frames = calibrated_hourly(ingest, current_sets(documents))
+    frames = materialize(calibrated_hourly(ingest, current_sets(documents)))
     cells = frames.withColumnsRenamed({"column_name": "channel", "bucket_start": "ts"})
     write_device_csv(cells, os.path.join(out_dir, "csv"), last="observation_count")
-    return {name: os.path.join(out_dir, name) for name in (*reports, "csv")}
+    return frames

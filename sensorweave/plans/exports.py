@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.operators.frame import device_channels
 from sensorweave.plans.cells import cells_of
+from sensorweave.session import materialize, output_folder
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -79,8 +80,8 @@ def write_device_csv(cells: DataFrame, out_dir: str, last: str | None = None) ->
 
 
 def export_device_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Per device: rows and columns of its CSV export (ts first, then channels)."""
-    return csv_summary(cells_of(spark, folder))
+    """Write each device's CSV file (ts first, then channels); its rows and columns."""
+    return write_device_csv(materialize(cells_of(spark, folder)), output_folder(spark, "device-csv"))
 
 
 EXPORT_DEVICE_CSV_SQL = """

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from sensorweave.functions.csvtext import is_missing
 from sensorweave.functions.timecols import MICROS_PER_SECOND, from_micros
 from sensorweave.functions.timeparse import parse_auto
+from sensorweave.session import output_folder, write_by_device
 from sensorweave.sources.csv_lines import CLOCK, DATE, UNIX, CsvIngest, first_in_file
 from sensorweave.sources.tables import read_table
 
 
-def build_ingest(spark: SparkSession, folder: str) -> CsvIngest:
-    return CsvIngest.build(read_table(spark, folder, "source_files"), read_table(spark, folder, "csv_lines"))
+def build_ingest(spark: SparkSession, folder: str, stored: bool = False) -> CsvIngest:
+    return CsvIngest.build(read_table(spark, folder, "source_files"), read_table(spark, folder, "csv_lines"), stored=stored)
 
 
 def infer_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,22 +115,20 @@ def average_cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame
 
 
 def ingest_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed long table (device_id, ts, column_name, value) of all registered files."""
-    return build_ingest(spark, folder).ingested()
+    """The typed long table (device_id, ts, column_name, value) of all registered files, as stored."""
+    return run_ingest(build_ingest(spark, folder, stored=True), output_folder(spark, "csv-ingest"))
 
 
-def run_ingest(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Ingest and store: parse report, left-out devices, typed table per device."""
-    ing = build_ingest(spark, folder)
-    paths = {
-        "report": os.path.join(out_dir, "parse_report"),
-        "left_out": os.path.join(out_dir, "left_out_devices"),
-        "table": os.path.join(out_dir, "typed"),
-    }
-    ing.report.write.mode("errorifexists").parquet(paths["report"])
-    ing.left_out.write.mode("errorifexists").parquet(paths["left_out"])
-    ing.ingested().repartition("device_id").write.mode("errorifexists").partitionBy("device_id").parquet(paths["table"])
-    return paths
+def write_reports(ing: CsvIngest, out_dir: str) -> None:
+    """Write ``parse_report``, one row per file, and ``left_out_devices`` with the reasons."""
+    ing.report.write.mode("errorifexists").parquet(os.path.join(out_dir, "parse_report"))
+    ing.left_out.write.mode("errorifexists").parquet(os.path.join(out_dir, "left_out_devices"))
+
+
+def run_ingest(ing: CsvIngest, out_dir: str) -> DataFrame:
+    """Write the reports and the table ``typed``, one folder per device; return the table."""
+    write_reports(ing, out_dir)
+    return write_by_device(ing.ingested(), os.path.join(out_dir, "typed"))
 
 
 def file_parse_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,15 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweave.functions.timecols import PERIOD_MICROS, floor_to, from_micros, to_micros
+from sensorweave.functions.timecols import PERIOD_MICROS, floor_to, from_micros, period_micros, to_micros
 from sensorweave.operators.frame import dense_frame
 from sensorweave.operators.interpolate import interpolate, interpolate_by
 from sensorweave.operators.quality import outlier_flag, remove_outliers, sigma_bounds
 from sensorweave.operators.resample import AGGREGATIONS, resample_cells
 from sensorweave.operators.splines import interpolate_cubic
 from sensorweave.plans.cells import cells_of, missing_summary
+from sensorweave.plans.ingest import build_ingest, run_ingest
 from sensorweave.plans.quality import DENSE_CTE
-from sensorweave.session import materialize
+from sensorweave.session import materialize, output_folder, write_by_device
 from sensorweave.sources.tables import read_table
 
 OUT_COLUMNS = ["device_id", "bucket_start", "channel", "value", "observation_count"]
@@ -43,9 +44,11 @@ def processed_frame(cells: DataFrame, sigma: float | None = 3.0, method: str | N
 
 def process(cells: DataFrame, sigma: float | None = 3.0, method: str | None = "linear", period: str = "1h") -> DataFrame:
     """Default processing to hourly means with observation counts."""
-    from sensorweave.functions.timecols import period_micros
+    return resample_frame(processed_frame(cells, sigma, method), period)
 
-    filled = processed_frame(cells, sigma, method)
+
+def resample_frame(filled: DataFrame, period: str = "1h") -> DataFrame:
+    """Means per period of a processed frame, with observation counts."""
     return resample_cells(
         filled.select("device_id", "channel", "ts", "value"),
         floor_to("ts", period_micros(period)),
@@ -81,29 +84,28 @@ FROM per JOIN bk USING (device_id, bucket_start)
 
 
 def process_default_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Default processing of every device: sigma-3 outliers, linear filling, hourly means."""
-    return process(cells_of(spark, folder))
+    """Default processing of every device: sigma-3 outliers, linear filling, hourly means, as stored."""
+    return run_process(cells_of(spark, folder), output_folder(spark, "processed-hourly"))
 
 
-def run_process_default_hourly(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Process, write the table (one folder per device) and the missing-value report."""
-    cells = cells_of(spark, folder)
-    filled = processed_frame(cells)
-    paths = {"table": os.path.join(out_dir, "processed_hourly"), "missing": os.path.join(out_dir, "missing_report")}
-    process(cells).repartition("device_id").write.mode("errorifexists").partitionBy("device_id").parquet(paths["table"])
-    missing_summary(filled.select("device_id", "channel", "ts", "value")).write.mode("errorifexists").parquet(
-        paths["missing"]
-    )
-    return paths
+def run_process(cells: DataFrame, out_dir: str) -> DataFrame:
+    """Process with the default settings, write the result and return it.
 
+    ``processed_hourly`` has one folder per device; ``missing_report`` holds the share of
+    missing cells that filling left per device, with its flags.
+    """
+    # Stored once for the table and the report.
+    filled = materialize(processed_frame(cells).select("device_id", "channel", "ts", "value"))
+    missing_summary(filled).write.mode("errorifexists").parquet(os.path.join(out_dir, "missing_report"))
+    return write_by_device(resample_frame(filled), os.path.join(out_dir, "processed_hourly"))
 
-def process_csv_default_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Registered CSV files to hourly processed frames with the default settings."""
-    from sensorweave.plans.ingest import build_ingest
 
-    typed = materialize(build_ingest(spark, folder).ingested())
+def process_csv_default_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered CSV files to hourly processed frames with the default settings, as stored with the ingest reports."""
+    out_dir = output_folder(spark, "csv-processed-hourly")
+    typed = run_ingest(build_ingest(spark, folder, stored=True), out_dir)
     cells = typed.select("device_id", F.col("column_name").alias("channel"), "ts", "value")
-    return process(cells).select(
+    return run_process(cells, out_dir).select(
         "device_id", "bucket_start", F.col("channel").alias("column_name"), "value", "observation_count"
     )
 

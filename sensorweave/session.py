@@ -10,6 +10,7 @@ decides at run time whether a join side is small enough to broadcast
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -94,6 +95,20 @@ def version_name() -> str:
     return f"version={stamp}-{_uuid.uuid4().hex[:8]}"
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for what one run of a job writes, in the shared folder of the cluster."""
+    return f"{checkpoint_root(spark)}/{job}/{version_name()}"
+
+
+def write_by_device(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table with one folder per device, and return it as stored.
+
+    Tasks get parts of about equal size: small devices share one, a large device is split.
+    """
+    df.hint("rebalance", F.col("device_id")).write.mode("errorifexists").partitionBy("device_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Path of the newest ``version=...`` folder under ``base`` (None if none)."""
     jvm = spark.sparkContext._jvm

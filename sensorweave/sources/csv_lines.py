@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sensorweave.functions.csvtext import is_missing, is_number, split_fields, to_double
 from sensorweave.functions.timecols import MICROS_PER_SECOND, from_micros
 from sensorweave.functions.timeparse import AUTO_SETTINGS, parse_auto, parse_setting
+from sensorweave.session import materialize
 
 DATE, CLOCK, UNIX = "date", "clock", "unix_s"
 SAMPLE = 10
@@ -285,7 +286,7 @@ def time_column_names(modes: DataFrame) -> Column:
 
 @dataclass
 class CsvIngest:
-    """All intermediate views of one ingest run (lazy DataFrames)."""
+    """All intermediate views of one ingest run."""
 
     files: DataFrame
     head: DataFrame
@@ -300,24 +301,29 @@ class CsvIngest:
 
     @staticmethod
     def build(
-        source_files: DataFrame, csv_lines: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None
+        source_files: DataFrame,
+        csv_lines: DataFrame,
+        choose: Callable[[DataFrame], DataFrame] | None = None,
+        stored: bool = False,
     ) -> "CsvIngest":
         """All views over ``source_files`` and their lines.
 
         ``choose`` turns the columns detected in these files into the time column of each device
-        (device_id, time_column). By default a device's first file here decides.
+        (device_id, time_column). By default a device's first file here decides. The views are
+        lazy; runs that write several of them set ``stored``, so that lines are parsed once for all.
         """
+        keep = materialize if stored else lambda view: view
         files = registered_files(source_files)
         lines = distinct_lines(csv_lines)
         head = headers(lines)
         data = data_lines(lines)
         cells = csv_cells(data, head)
-        typed = infer_numeric(cells, head, files)
-        detected = detect_time_columns(cells, typed, head)
+        typed = keep(infer_numeric(cells, head, files))
+        detected = keep(detect_time_columns(cells, typed, head))
         dev_col = choose(detected) if choose else device_time_column(files, detected)
-        modes = time_modes(files, head, dev_col)
-        times = line_times(data, modes, Formats.of(source_files))
-        report = file_report(files, times, modes)
+        modes = keep(time_modes(files, head, dev_col))
+        times = keep(line_times(data, modes, Formats.of(source_files)))
+        report = keep(file_report(files, times, modes))
         left_out = left_out_devices(report, files)
         return CsvIngest(files, head, data, cells, typed, detected, modes, times, report, left_out)
 

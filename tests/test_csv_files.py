@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from sensorweave.plans.csv_workflow import run_csv_calibrated_export
+from sensorweave.plans.csv_workflow import export_calibrated_hourly
 from sensorweave.sources.csv_files import read_csv_files
 
 
@@ -48,7 +48,9 @@ def test_files_to_calibrated_csv(spark, tmp_path):
         [(1, 10, start, '{"temp": {"gain": 2, "offset": 1}, "gone": {"slope": 1, "offset": 0}}'), (2, 10, start, "[]")],
         "cal_id long, device_id long, saved_at timestamp_ntz, doc string",
     )
-    out = run_csv_calibrated_export(str(source), files, calibrations, str(tmp_path / "out"))
+    frames = export_calibrated_hourly(str(source), files, calibrations, str(tmp_path / "out"))
+    assert frames.count() == 4
+    out = {name: str(tmp_path / "out" / name) for name in ("left_out", "rejected", "parse_report")}
     assert [r["device_id"] for r in spark.read.parquet(out["left_out"]).collect()] == [20]
     assert [r["cal_id"] for r in spark.read.parquet(out["rejected"]).collect()] == [2]
     assert spark.read.parquet(out["parse_report"]).count() == 2
