@@ -33,12 +33,11 @@ def remove_outliers(
 ) -> DataFrame:
     """Cells with values beyond ``sigma`` sample standard deviations set to NULL.
 
-    The per-channel statistics table is tiny (one row per channel); it is
-    joined back on the channel key, which adaptive execution turns into a
-    broadcast once it has measured it.
+    The per-channel statistics table is tiny (one row per channel) and sent
+    to every task, so the cells stay where they are.
     """
     bounds = sigma_bounds(cells, keys)
-    flagged = cells.join(bounds, list(keys), "left").withColumn("_out", outlier_flag(sigma))
+    flagged = cells.join(F.broadcast(bounds), list(keys), "left").withColumn("_out", outlier_flag(sigma))
     return flagged.withColumn("value", F.when(~F.col("_out"), F.col("value"))).drop("mean", "std", "_out")
 
 
@@ -47,7 +46,7 @@ def removed_outliers(cells: DataFrame, sigma: float = 3.0) -> DataFrame:
     keys = ["device_id", "channel"]
     bounds = sigma_bounds(cells, keys)
     return (
-        cells.join(bounds, keys)
+        cells.join(F.broadcast(bounds), keys)
         .where(outlier_flag(sigma))
         .select("device_id", "channel", "ts", "value", "mean", "std")
     )

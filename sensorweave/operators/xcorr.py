@@ -15,13 +15,14 @@ Two evaluation strategies:
     packed series, whose zc reach ``max_lag`` rows into the neighbouring blocks,
     then a sum over the blocks per lag.  Linear in n.
 
-``full_lags``     every lag -(n-1) .. n-1.  c is computed as
-    IFFT(FFT(zc) * conj(FFT(zr))) over a zero-padded length N >= 2n - 1
-    with the four-step (Cooley-Tukey "six-step") decomposition N = N1 * N2:
-    column transforms of length N1 grouped by i mod N2, a twiddle, and row
-    transforms of length N2 grouped by k1.  Each step is one shuffle and
-    each group holds about sqrt(N) values, so no series ever sits in one
-    task and the work is O(N log N) instead of O(n^2).
+``full_lags``     every lag -(n-1) .. n-1, as the inverse transform of
+    FFT(zc) * conj(FFT(zr)).  Series of up to ``WHOLE_ROWS`` common rows are
+    transformed whole, one per group.  Longer ones use the four-step
+    decomposition N = N1 * N2 of the zero-padded length: transforms of length
+    N1 over the columns (i mod N2), a twiddle, transforms of length N2 over
+    the rows, and the same way back.  Both series travel as one complex
+    signal in blocks, so no long series ever sits in one task and the
+    work is O(N log N) instead of O(n^2).
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +65,8 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
     )
     indexed = with_row_index(paired, keys=tuple(KEYS), idx="i")
     return (
-        indexed.join(ch_stats, KEYS)
-        .join(ref_stats, "device_id")
+        indexed.join(F.broadcast(ch_stats), KEYS)
+        .join(F.broadcast(ref_stats), "device_id")
         .select(
             *KEYS,
             "i",
@@ -128,7 +130,8 @@ def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
         zc = np.zeros(end - start + 2 * max_lag)
         zc[i - start + max_lag] = pdf["zc"].to_numpy()
         c = np.correlate(zc, zr, "valid")
-        return _frame(pdf, n=np.repeat(pdf["n"].iat[0], len(c)), k=np.arange(-max_lag, max_lag + 1), c=c)
+        same = {name: pdf[name].iat[0] for name in (*KEYS, "n")}
+        return pd.DataFrame(same | {"k": np.arange(-max_lag, max_lag + 1), "c": c})
 
     blocks = with_halo(
         z.where(F.col("n") >= MIN_COMMON), "i", max_lag, max_lag, max(BLOCK_ROWS, 4 * max_lag)
@@ -141,124 +144,137 @@ def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
 
 # ---------------------------------------------------------------- full range
 
-# Values per Python group: many short transforms are batched into one 2-D
-# numpy call, and no group ever holds more than this many values.
-GROUP_CAP = 1 << 16
-
-
-def _sizes(n: DataFrame) -> DataFrame:
-    """Per channel: padded length (power of two >= 2n - 1) = _n1 * _n2, and
-    how many columns (_b1) or rows (_b2) one Python group batches."""
-    log_n = F.ceil(F.log2(F.greatest(F.col("n") * 2 - 1, F.lit(2)))).cast("int")
-    return (
-        n.withColumn("_e", log_n)
-        .withColumn("_len", F.pow(F.lit(2.0), F.col("_e")).cast("long"))
-        .withColumn("_n1", F.pow(F.lit(2.0), F.ceil(F.col("_e") / 2)).cast("long"))
-        .withColumn("_n2", (F.col("_len") / F.col("_n1")).cast("long"))
-        .withColumn("_b1", F.greatest(F.lit(1), F.lit(GROUP_CAP) / F.col("_n1")).cast("long"))
-        .withColumn("_b2", F.greatest(F.lit(1), F.lit(GROUP_CAP) / F.col("_n2")).cast("long"))
-        .drop("_e")
+#: Series of at most so many common rows are transformed in one piece.
+WHOLE_ROWS = 1 << 17
+
+#: Complex values per Python group when a longer series is transformed in steps.
+GROUP_CAP = 1 << 18
+
+LAGS = "device_id long, channel string, n long, k long, c double"
+_CHUNKS = "device_id long, channel string, n long, quiet boolean, n1 long, n2 long, b1 long, b2 long, part long, at long, data binary"
+_SHAPE = ["n", "quiet", "n1", "n2", "b1", "b2"]
+
+
+def _named(t: pa.Table, size: int, **cols) -> dict:
+    """Columns of an output table with as many rows: the group's device and channel, then ``cols``."""
+    names = {c: pa.repeat(t[c][0], size) for c in KEYS}
+    return names | {c: pa.array(v) if isinstance(v, np.ndarray | list) else pa.repeat(v, size) for c, v in cols.items()}
+
+
+def _lag_rows(t: pa.Table, k: np.ndarray, c: np.ndarray, strongest: bool) -> pa.Table:
+    n = t["n"][0].as_py()
+    if strongest and len(k):
+        # The same order as in _pick, which compares what is left.
+        strength = np.round(np.abs(c) / n, 10)
+        ties = np.flatnonzero(strength == strength.max())
+        at = ties[np.argmin(k[ties])]
+        k, c = k[at : at + 1], c[at : at + 1]
+    return pa.table(_named(t, len(k), n=t["n"][0], k=k.astype(np.int64), c=c))
+
+
+def _whole_series(t: pa.Table, strongest: bool) -> pa.Table:
+    """All lags of one series from one pair of transforms."""
+    n = t["n"][0].as_py()
+    zc, zr = np.zeros(n), np.zeros(n)
+    i = t["i"].to_numpy()
+    zc[i], zr[i] = t["zc"].to_numpy(), t["zr"].to_numpy()
+    size = 1 << (2 * n - 1).bit_length()
+    c = np.fft.irfft(np.fft.rfft(zc, size) * np.conj(np.fft.rfft(zr, size)), size)
+    return _lag_rows(t, np.arange(1 - n, n), np.concatenate([c[size - n + 1 :], c[:n]]), strongest)
+
+
+def _shape(t: pa.Table) -> tuple[int, int, int, int]:
+    return tuple(t[c][0].as_py() for c in ("n1", "n2", "b1", "b2"))
+
+
+def _row_parts(n1: int, b2: int) -> np.ndarray:
+    """Part of every row k1.  Rows k1 and n1 - k1 hold conjugate frequencies and share one."""
+    k1 = np.arange(n1)
+    return np.minimum(k1, n1 - k1) // b2
+
+
+def _chunks(t: pa.Table, parts: list[int], at: int, data: list[np.ndarray]) -> pa.Table:
+    same = {c: t[c][0] for c in _SHAPE}
+    blobs = pa.array([d.astype(complex).tobytes() for d in data], pa.binary())
+    return pa.table(_named(t, len(parts), **same, part=np.array(parts, np.int64), at=pa.scalar(at, pa.int64())) | {"data": blobs})
+
+
+def _forward_columns(t: pa.Table) -> pa.Table:
+    """Length-n1 transforms of zc + i zr over the columns (position mod n2) of this part, with the twiddle."""
+    n1, n2, b1, b2 = _shape(t)
+    part = t["part"][0].as_py()
+    g = np.arange(part * b1, min((part + 1) * b1, n2))
+    i = t["i"].to_numpy()
+    x = np.zeros((n1, len(g)), complex)
+    x[i // n2, i % n2 - g[0]] = t["zc"].to_numpy() + 1j * t["zr"].to_numpy()
+    x = np.fft.fft(x, axis=0) * np.exp(-2j * np.pi / (n1 * n2) * np.outer(np.arange(n1), g))
+    of = _row_parts(n1, b2)
+    parts = list(range(of.max() + 1))
+    return _chunks(t, parts, part, [x[of == p] for p in parts])
+
+
+def _rows(t: pa.Table) -> pa.Table:
+    """Length-n2 transforms of this part's rows, the product of both spectra, and the way back over the rows."""
+    n1, n2, b1, b2 = _shape(t)
+    part = t["part"][0].as_py()
+    k1 = np.flatnonzero(_row_parts(n1, b2) == part)
+    x = np.zeros((len(k1), n2), complex)
+    for at, data in zip(t["at"].to_pylist(), t["data"].to_pylist()):
+        x[:, at * b1 : (at + 1) * b1] = np.frombuffer(data, complex).reshape(len(k1), -1)
+    x = np.fft.fft(x, axis=1)
+    # The conjugate at frequency -k tells the two real series apart.
+    other = np.conj(x[np.searchsorted(k1, -k1 % n1)][:, ::-1])
+    other[k1 == 0] = np.roll(other[k1 == 0], 1, axis=1)
+    half = k1 <= n1 // 2
+    x, other = x[half], other[half]
+    y = np.fft.ifft((x + other) / 2 * np.conj((x - other) / 2j), axis=1)
+    y *= np.exp(2j * np.pi / (n1 * n2) * np.outer(k1[half], np.arange(n2)))
+    parts = list(range(-(-n2 // b1)))
+    return _chunks(t, parts, part, [y[:, p * b1 : (p + 1) * b1] for p in parts])
+
+
+def _inverse_columns(t: pa.Table, strongest: bool) -> pa.Table:
+    """Length-n1 transforms back over the columns of this part, mapped to lags."""
+    n1, n2, b1, b2 = _shape(t)
+    n, part = t["n"][0].as_py(), t["part"][0].as_py()
+    g = np.arange(part * b1, min((part + 1) * b1, n2))
+    of = _row_parts(n1, b2)[: n1 // 2 + 1]
+    y = np.zeros((n1 // 2 + 1, len(g)), complex)
+    for at, data in zip(t["at"].to_pylist(), t["data"].to_pylist()):
+        y[of == at] = np.frombuffer(data, complex).reshape(-1, len(g))
+    c = np.fft.irfft(y, n1, axis=0).ravel() * (not t["quiet"][0].as_py())
+    m = np.add.outer(np.arange(n1) * n2, g).ravel()
+    lag = np.where(m < n, m, m - n1 * n2)
+    keep = np.abs(lag) < n
+    return _lag_rows(t, lag[keep], c[keep], strongest)
+
+
+def _long_series(z: DataFrame, strongest: bool) -> DataFrame:
+    """Lags of series too long for one task, in steps of bounded size."""
+    # A series of zeros only has no correlation at all, not even rounding errors.
+    quiet = z.groupBy(*KEYS).agg(((F.max(F.abs("zc")) == 0) | (F.max(F.abs("zr")) == 0)).alias("quiet"))
+    n1 = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("n") * 2) / 2)).cast("long")
+    x = (
+        z.join(F.broadcast(quiet), KEYS)
+        .withColumn("n1", n1)
+        .withColumn("n2", F.ceil(F.col("n") * 2 / F.col("n1") / 32) * 32)
+        .withColumn("b1", F.greatest(F.lit(1), F.floor(F.lit(GROUP_CAP) / F.col("n1"))))
+        .withColumn("b2", F.greatest(F.lit(1), F.floor(F.lit(GROUP_CAP) / F.col("n2") / 2)))
+        .withColumn("part", F.floor(F.col("i") % F.col("n2") / F.col("b1")))
     )
+    columns = x.groupBy(*KEYS, "part").applyInArrow(_forward_columns, _CHUNKS)
+    rows = columns.groupBy(*KEYS, "part").applyInArrow(_rows, _CHUNKS)
+    return rows.groupBy(*KEYS, "part").applyInArrow(lambda t: _inverse_columns(t, strongest), LAGS)
 
 
-def _matrix(pdf: pd.DataFrame, row: str, pos: str, width: int, re: str, im: str | None):
-    rows, inv = np.unique(pdf[row].to_numpy(), return_inverse=True)
-    m = np.zeros((len(rows), width), dtype=complex)
-    vals = pdf[re].to_numpy() + (1j * pdf[im].to_numpy() if im else 0)
-    m[inv, pdf[pos].to_numpy()] = vals
-    return rows, m
-
-
-def _frame(pdf: pd.DataFrame, **cols) -> pd.DataFrame:
-    size = len(next(iter(cols.values())))
-    return pd.DataFrame(
-        {"device_id": np.repeat(pdf["device_id"].iat[0], size), "channel": pdf["channel"].iat[0], **cols}
-    )
-
-
-def _columns_step(pdf: pd.DataFrame, two: bool) -> pd.DataFrame:
-    """Length-_n1 transforms of the columns g (index mod _n2) in this group,
-    times the twiddle exp(-2 pi i g k1 / N).  Output rows (k1, g)."""
-    n1 = int(pdf["_n1"].iat[0])
-    big_n = int(pdf["_len"].iat[0])
-    gs, a = _matrix(pdf, "g", "e", n1, "re1", "im1")
-    tw = np.exp(-2j * np.pi * np.outer(gs, np.arange(n1)) / big_n)
-    fa = (np.fft.fft(a, axis=1) * tw).ravel()
-    k1 = np.tile(np.arange(n1), len(gs))
-    g = np.repeat(gs, n1)
-    if not two:
-        return _frame(pdf, k1=k1, g=g, re1=fa.real, im1=fa.imag)
-    _, b = _matrix(pdf, "g", "e", n1, "re2", "im2")
-    fb = (np.fft.fft(b, axis=1) * tw).ravel()
-    return _frame(pdf, k1=k1, g=g, re1=fa.real, im1=fa.imag, re2=fb.real, im2=fb.imag)
-
-
-def _forward_columns(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _columns_step(pdf, two=True)
-
-
-def _inverse_columns(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _columns_step(pdf, two=False)
-
+def full_lags(z: DataFrame, strongest: bool = False, whole_rows: int = WHOLE_ROWS) -> DataFrame:
+    """(device_id, channel, n, k, c) for every lag -(n-1) .. n-1.
 
-def _forward_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Length-_n2 transforms of the rows k1 in this group; emits
-    conj(A * conj(B)) at k = k1 + _n1 * k2, the inverse transform's input."""
-    n1 = int(pdf["_n1"].iat[0])
-    n2 = int(pdf["_n2"].iat[0])
-    k1s, a = _matrix(pdf, "k1", "g", n2, "re1", "im1")
-    _, b = _matrix(pdf, "k1", "g", n2, "re2", "im2")
-    p = np.conj(np.fft.fft(a, axis=1) * np.conj(np.fft.fft(b, axis=1))).ravel()
-    k = (k1s[:, None] + n1 * np.arange(n2)[None, :]).ravel()
-    return _frame(pdf, e=k // n2, g=k % n2, re1=p.real, im1=p.imag)
-
-
-def _inverse_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Final transforms: c(m) = Re(FFT(conj P))[m] / N, mapped to lags."""
-    n1 = int(pdf["_n1"].iat[0])
-    n2 = int(pdf["_n2"].iat[0])
-    big_n = int(pdf["_len"].iat[0])
-    n = int(pdf["n"].iat[0])
-    k1s, a = _matrix(pdf, "k1", "g", n2, "re1", "im1")
-    c = (np.fft.fft(a, axis=1).real / big_n).ravel()
-    m = (k1s[:, None] + n1 * np.arange(n2)[None, :]).ravel()
-    lag = np.where(m < n, m, m - big_n)
-    keep = np.abs(lag) <= n - 1
-    return _frame(pdf, n=np.repeat(n, keep.sum()), k=lag[keep].astype("int64"), c=c[keep])
-
-
-_TWO = "re1 double, im1 double, re2 double, im2 double"
-_ONE = "re1 double, im1 double"
-
-
-def full_lags(z: DataFrame) -> DataFrame:
-    """(device_id, channel, n, k, c) for every lag -(n-1) .. n-1 via four-step FFT."""
+    With ``strongest`` each task only returns its lag of greatest |c|, which is all a delay needs.
+    """
     z = z.where(F.col("n") >= MIN_COMMON)
-    sizes = _sizes(z.select(*KEYS, "n").distinct())
-    meta = ["_len", "_n1", "_n2", "_b1", "_b2", "n"]
-
-    def by_column(df: DataFrame, fn, out: str) -> DataFrame:
-        df = df.join(sizes, KEYS).withColumn("_grp", F.floor(F.col("g") / F.col("_b1")))
-        return df.groupBy(*KEYS, "_grp").applyInPandas(fn, f"device_id long, channel string, k1 long, g long, {out}")
-
-    def by_row(df: DataFrame, fn, schema: str) -> DataFrame:
-        df = df.join(sizes, KEYS).withColumn("_grp", F.floor(F.col("k1") / F.col("_b2")))
-        return df.groupBy(*KEYS, "_grp").applyInPandas(fn, schema)
-
-    x = z.join(sizes.select(*KEYS, "_n2"), KEYS).select(
-        *KEYS,
-        (F.col("i") % F.col("_n2")).alias("g"),
-        F.floor(F.col("i") / F.col("_n2")).cast("long").alias("e"),
-        F.col("zc").alias("re1"),
-        F.lit(0.0).alias("im1"),
-        F.col("zr").alias("re2"),
-        F.lit(0.0).alias("im2"),
-    )
-    cols = by_column(x, _forward_columns, _TWO)
-    prod = by_row(cols, _forward_rows, f"device_id long, channel string, e long, g long, {_ONE}")
-    inv = by_column(prod, _inverse_columns, _ONE)
-    out = by_row(inv, _inverse_rows, "device_id long, channel string, n long, k long, c double")
-    return out.drop(*[m for m in meta if m != "n"])
+    short = z.where(F.col("n") <= whole_rows).groupBy(*KEYS).applyInArrow(lambda t: _whole_series(t, strongest), LAGS)
+    return short.unionByName(_long_series(z.where(F.col("n") > whole_rows), strongest))
 
 
 def delays(z: DataFrame, all_channels: DataFrame, max_lag: int | None = None) -> DataFrame:
@@ -267,5 +283,5 @@ def delays(z: DataFrame, all_channels: DataFrame, max_lag: int | None = None) ->
     ``max_lag=None`` considers every lag (four-step FFT); an integer bounds
     the lags (linear-time windows), the mode for very long series.
     """
-    lag_values = full_lags(z) if max_lag is None else bounded_lags(z, max_lag)
+    lag_values = full_lags(z, strongest=True) if max_lag is None else bounded_lags(z, max_lag)
     return _finish(_pick(lag_values), all_channels)
