@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorweave.operators.frame import device_channels
 from sensorweave.plans.cells import cells_of
-from sensorweave.session import materialize, output_folder
+from sensorweave.session import output_folder, store
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -81,7 +81,7 @@ def write_device_csv(cells: DataFrame, out_dir: str, last: str | None = None) ->
 
 def export_device_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write each device's CSV file (ts first, then channels); its rows and columns."""
-    return write_device_csv(materialize(cells_of(spark, folder)), output_folder(spark, "device-csv"))
+    return write_device_csv(store(cells_of(spark, folder)), output_folder(spark, "device-csv"))
 
 
 EXPORT_DEVICE_CSV_SQL = """

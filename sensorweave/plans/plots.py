@@ -13,7 +13,7 @@ from sensorweave.operators.ordered import with_neighbours
 from sensorweave.operators.series import min_max_scale, rolling_mean_by
 from sensorweave.plans.cells import CELLS_CTE, cells_of
 from sensorweave.plans.comparison import PAIRS_CTE
-from sensorweave.session import materialize
+from sensorweave.session import store
 from sensorweave.sources.tables import read_table
 
 
@@ -133,7 +133,7 @@ def axis_plot_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = ["Separate Subplots", "Single Plot", "Dual Y-Axis"]
     requests = read_table(spark, folder, "plot_requests").where(F.col("plot_kind").isin(kinds))
     keys = ["plot_id", "channel"]
-    rows = materialize(plotted_rows(cells_of(spark, folder), requests))
+    rows = store(plotted_rows(cells_of(spark, folder), requests))
     smoothed = rolling_mean_by(rows.where("rolling_window >= 2"), keys, "rolling_window")
     values = rows.join(smoothed, [*keys, "idx"], "left").withColumn(
         "_value", F.when(F.col("rolling_window") >= 2, F.col("smoothed")).otherwise(F.col("value"))

@@ -24,7 +24,7 @@ from sensorweave.operators.splines import interpolate_cubic
 from sensorweave.plans.cells import cells_of, missing_summary
 from sensorweave.plans.ingest import build_ingest, run_ingest
 from sensorweave.plans.quality import DENSE_CTE
-from sensorweave.session import materialize, output_folder, write_by_device
+from sensorweave.session import output_folder, store, write_by_device
 from sensorweave.sources.tables import read_table
 
 OUT_COLUMNS = ["device_id", "bucket_start", "channel", "value", "observation_count"]
@@ -32,9 +32,9 @@ OUT_COLUMNS = ["device_id", "bucket_start", "channel", "value", "observation_cou
 
 def processed_frame(cells: DataFrame, sigma: float | None = 3.0, method: str | None = "linear") -> DataFrame:
     """Dense frame after outlier removal and gap filling (default settings)."""
-    if sigma is not None:
-        cells = remove_outliers(cells, sigma)
     dense = dense_frame(cells)
+    if sigma is not None:
+        dense = remove_outliers(dense, sigma)
     if method is None:
         return dense
     if method == "cubic":
@@ -95,7 +95,7 @@ def run_process(cells: DataFrame, out_dir: str) -> DataFrame:
     missing cells that filling left per device, with its flags.
     """
     # Stored once for the table and the report.
-    filled = materialize(processed_frame(cells).select("device_id", "channel", "ts", "value"))
+    filled = store(processed_frame(cells).select("device_id", "channel", "ts", "value"))
     missing_summary(filled).write.mode("errorifexists").parquet(os.path.join(out_dir, "missing_report"))
     return write_by_device(resample_frame(filled), os.path.join(out_dir, "processed_hourly"))
 
@@ -144,6 +144,7 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     observation_count); without resampling ``bucket_start`` is the row time
     and the count is 1 for rows with a value.
     """
+    cells = store(cells.select("device_id", "channel", "ts", "value"))
     status = request_status(runs, cells).where(F.col("status") == "ok").select("run_id")
     req = runs.join(status, "run_id", "left_semi")
     # The run takes the device's place as series key.
@@ -160,14 +161,14 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     methods = req.select(F.col("run_id").alias("device_id"), F.lower("interp_method").alias("_m"))
     # The cleaned frame feeds several branches (methods, raw and resampled
     # output): cut the lineage once instead of recomputing it per branch.
-    cleaned = materialize(cleaned)
+    cleaned = store(cleaned)
     dense = dense_frame(cleaned).join(methods, "device_id")
     is_cubic = F.coalesce(F.col("_m") == "cubic", F.lit(False))
     parts = [
         interpolate_by(dense.where(~is_cubic), "_m"),
         interpolate_cubic(dense.where(is_cubic).drop("_m")),
     ]
-    filled = materialize(
+    filled = store(
         reduce(DataFrame.unionByName, [p.select("device_id", "channel", "ts", "value") for p in parts])
     )
     plan = req.select(
