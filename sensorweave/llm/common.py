@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from sensorweave.session import materialize
+from sensorweave.session import DELETE_SHUFFLES, materialize
 
 #: Rows are numbered in this many pieces per group, each small enough for one task.
 NUMBERING_PIECES = 1024
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep the text batches that go to Python small enough for many tasks per machine."""
+    """Keep the text batches that go to Python small enough for many tasks per machine, and disks free of finished shuffles."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set(*DELETE_SHUFFLES)
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
