@@ -1,4 +1,4 @@
-"""Disk space that finished steps give back."""
+"""Disk and memory that steps take."""
 
 import time
 
@@ -28,3 +28,12 @@ def test_shuffles_of_a_stored_step_are_deleted(spark):
         time.sleep(0.1)
     assert not left
     assert counts.count() == 10
+
+
+def test_tasks_do_not_grow_with_the_rows_shuffled(spark):
+    configure(spark)
+    # Hashes do not compress: 128 MB for a session with eight shuffle partitions.
+    rows = spark.range(8_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b"))
+    sizes = rows.repartition("a").groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("b")).collect()
+    assert sum(r["n"] for r in sizes) == 8_000_000
+    assert max(r["n"] for r in sizes) < 700_000
