@@ -17,7 +17,8 @@ Two evaluation strategies:
 
 ``full_lags``     every lag -(n-1) .. n-1, as the inverse transform of
     FFT(zc) * conj(FFT(zr)).  Series of up to ``WHOLE_ROWS`` common rows are
-    transformed whole, one per group.  Longer ones use the four-step
+    transformed whole, one per group, put in time order there instead of being
+    numbered first.  Longer ones use the four-step
     decomposition N = N1 * N2 of the zero-padded length: transforms of length
     N1 over the columns (i mod N2), a twiddle, transforms of length N2 over
     the rows, and the same way back.  Both series travel as one complex
@@ -49,7 +50,7 @@ MIN_COMMON = 10
 
 
 def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
-    """(device_id, channel, i, zc, zr, n) from the known pairs.
+    """(device_id, channel, ts, zc, zr, n) from the known pairs.
 
     ``paired``: (device_id, channel, ts, value, ref) with both known.
     ``ref_cells``: (device_id, value) of every known reference cell.
@@ -63,13 +64,12 @@ def standardized_pairs(paired: DataFrame, ref_cells: DataFrame) -> DataFrame:
         F.avg("value").alias("_mc"), F.stddev_pop("value").alias("_sc"), F.count(F.lit(1)).alias("n"),
         (F.min("value") == F.max("value")).alias("_flat"),
     )
-    indexed = with_row_index(paired, keys=tuple(KEYS), idx="i")
     return (
-        indexed.join(F.broadcast(ch_stats), KEYS)
+        paired.join(F.broadcast(ch_stats), KEYS)
         .join(F.broadcast(ref_stats), "device_id")
         .select(
             *KEYS,
-            "i",
+            "ts",
             "n",
             # Constant series are exactly zero, not the rounding error of their mean.
             F.when(F.col("_flat"), F.lit(0.0))
@@ -116,8 +116,36 @@ def _finish(best: DataFrame, all_channels: DataFrame) -> DataFrame:
     return out.withColumn("label", F.when(F.col("delay") < 0, F.lit("leads")).otherwise(F.lit("lags")))
 
 
-def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
+def numbered(z: DataFrame) -> DataFrame:
+    """Rows of ``standardized_pairs`` with their position ``i`` in the series; rows that have one are left alone."""
+    return z if "i" in z.columns else with_row_index(z, keys=tuple(KEYS), idx="i").drop("ts")
+
+
+def _order(z: DataFrame) -> str:
+    return "i" if "i" in z.columns else "ts"
+
+
+def _bounded_whole(t: pa.Table, order: str, max_lag: int) -> pa.Table:
+    """Lags up to ``max_lag`` of one series."""
+    t = t.sort_by(order)
+    zc = np.pad(t["zc"].to_numpy(), max_lag)
+    k = np.arange(-max_lag, max_lag + 1)
+    c = np.correlate(zc, t["zr"].to_numpy(), "valid")
+    keep = np.abs(k) < len(t)
+    return _lag_rows(t, k[keep], c[keep], False)
+
+
+def bounded_lags(z: DataFrame, max_lag: int, whole_rows: int | None = None) -> DataFrame:
     """(device_id, channel, n, k, c) for |k| <= min(max_lag, n - 1)."""
+    whole_rows = WHOLE_ROWS if whole_rows is None else whole_rows
+    z, order = z.where(F.col("n") >= MIN_COMMON), _order(z)
+    short = z.where(F.col("n") <= whole_rows).groupBy(*KEYS).applyInArrow(lambda t: _bounded_whole(t, order, max_lag), LAGS)
+    long = z.where(F.col("n") > whole_rows)
+    return short if long.isEmpty() else short.unionByName(_bounded_blocks(numbered(long), max_lag))
+
+
+def _bounded_blocks(z: DataFrame, max_lag: int) -> DataFrame:
+    """Bounded lags of series too long for one task, block by block."""
 
     def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         home = pdf["_home"].to_numpy()
@@ -133,9 +161,7 @@ def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
         same = {name: pdf[name].iat[0] for name in (*KEYS, "n")}
         return pd.DataFrame(same | {"k": np.arange(-max_lag, max_lag + 1), "c": c})
 
-    blocks = with_halo(
-        z.where(F.col("n") >= MIN_COMMON), "i", max_lag, max_lag, max(BLOCK_ROWS, 4 * max_lag)
-    )
+    blocks = with_halo(z, "i", max_lag, max_lag, max(BLOCK_ROWS, 4 * max_lag))
     sums = blocks.groupBy(*KEYS, "_hblk").applyInPandas(
         block_sums, "device_id long, channel string, n long, k long, c double"
     )
@@ -145,7 +171,8 @@ def bounded_lags(z: DataFrame, max_lag: int) -> DataFrame:
 # ---------------------------------------------------------------- full range
 
 #: Series of at most so many common rows are transformed in one piece.
-WHOLE_ROWS = 1 << 17
+#: A million rows take a task about 300 MB; in steps they would take ten times their size on disk.
+WHOLE_ROWS = 1 << 20
 
 #: Complex values per Python group when a longer series is transformed in steps.
 GROUP_CAP = 1 << 18
@@ -172,12 +199,10 @@ def _lag_rows(t: pa.Table, k: np.ndarray, c: np.ndarray, strongest: bool) -> pa.
     return pa.table(_named(t, len(k), n=t["n"][0], k=k.astype(np.int64), c=c))
 
 
-def _whole_series(t: pa.Table, strongest: bool) -> pa.Table:
+def _whole_series(t: pa.Table, order: str, strongest: bool) -> pa.Table:
     """All lags of one series from one pair of transforms."""
-    n = t["n"][0].as_py()
-    zc, zr = np.zeros(n), np.zeros(n)
-    i = t["i"].to_numpy()
-    zc[i], zr[i] = t["zc"].to_numpy(), t["zr"].to_numpy()
+    t = t.sort_by(order)
+    n, zc, zr = len(t), t["zc"].to_numpy(), t["zr"].to_numpy()
     size = 1 << (2 * n - 1).bit_length()
     c = np.fft.irfft(np.fft.rfft(zc, size) * np.conj(np.fft.rfft(zr, size)), size)
     return _lag_rows(t, np.arange(1 - n, n), np.concatenate([c[size - n + 1 :], c[:n]]), strongest)
@@ -272,9 +297,10 @@ def full_lags(z: DataFrame, strongest: bool = False, whole_rows: int = WHOLE_ROW
 
     With ``strongest`` each task only returns its lag of greatest |c|, which is all a delay needs.
     """
-    z = z.where(F.col("n") >= MIN_COMMON)
-    short = z.where(F.col("n") <= whole_rows).groupBy(*KEYS).applyInArrow(lambda t: _whole_series(t, strongest), LAGS)
-    return short.unionByName(_long_series(z.where(F.col("n") > whole_rows), strongest))
+    z, order = z.where(F.col("n") >= MIN_COMMON), _order(z)
+    short = z.where(F.col("n") <= whole_rows).groupBy(*KEYS).applyInArrow(lambda t: _whole_series(t, order, strongest), LAGS)
+    long = z.where(F.col("n") > whole_rows)
+    return short if long.isEmpty() else short.unionByName(_long_series(numbered(long), strongest))
 
 
 def delays(z: DataFrame, all_channels: DataFrame, max_lag: int | None = None) -> DataFrame:

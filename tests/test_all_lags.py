@@ -1,5 +1,7 @@
 """Correlation over all lags, for short series and for those cut into steps. All values are made up for the test."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -35,3 +37,25 @@ def test_one_row_per_task_is_enough_for_a_delay(spark, series):
     zc, zr = series["a"]
     z = spark.createDataFrame([(1, "a", i, 700, float(zc[i]), float(zr[i])) for i in range(700)], SCHEMA)
     assert xcorr.full_lags(z, strongest=True).count() == 1
+
+
+@pytest.mark.parametrize("whole_rows", [1 << 20, 400])
+def test_series_are_put_in_order_by_time(spark, series, whole_rows):
+    start = dt.datetime(2026, 3, 1)
+    rows = [
+        (1, name, start + dt.timedelta(seconds=i), len(zc), float(zc[i]), float(zr[i]))
+        for name, (zc, zr) in series.items() for i in np.random.default_rng(5).permutation(len(zc)).tolist()
+    ]
+    z = spark.createDataFrame(rows, SCHEMA.replace("i long", "ts timestamp_ntz"))
+    every = xcorr.full_lags(z, whole_rows=whole_rows)
+    near = xcorr.bounded_lags(z, 50, whole_rows=whole_rows)
+    if whole_rows > 700:
+        # Series that fit a task are moved once, not numbered first.
+        assert every._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    for lags, reach in ((every, 10_000), (near, 50)):
+        got = lags.toPandas()
+        for name, (zc, zr) in series.items():
+            c, n = got[got["channel"] == name].sort_values("k"), len(zc)
+            k = np.arange(1 - n, n)
+            assert c["k"].tolist() == k[np.abs(k) <= reach].tolist()
+            assert np.abs(c["c"].to_numpy() - np.correlate(zc, zr, "full")[np.abs(k) <= reach]).max() < 1e-9
