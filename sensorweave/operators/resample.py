@@ -64,7 +64,7 @@ def resample_cells(
     channels = device_channels(cells, keys[0]) if len(keys) == 1 else None
     if channels is None:
         channels = cells.groupBy(*keys).agg(F.array_sort(F.collect_set("channel")).alias("channels"))
-    expanded = per_bucket.join(channels, list(keys)).select(
+    expanded = per_bucket.join(F.broadcast(channels), list(keys)).select(
         *keys,
         bucket_name,
         "observation_count",
@@ -107,7 +107,7 @@ def seven_day_bucket(cells: DataFrame) -> DataFrame:
     week = 7 * MICROS_PER_DAY
     origin = F.col("_d0") * F.lit(MICROS_PER_DAY)
     start = origin + F.floor((to_micros("ts") - origin) / F.lit(week)) * F.lit(week)
-    return cells.join(first_day, "device_id").withColumn("bucket_start", from_micros(start)).drop("_d0")
+    return cells.join(F.broadcast(first_day), "device_id").withColumn("bucket_start", from_micros(start)).drop("_d0")
 
 
 def week_ending_sunday(ts: str = "ts") -> Column:

@@ -117,7 +117,7 @@ def request_status(runs: DataFrame, cells: DataFrame) -> DataFrame:
     """Per request: ok, or why it stops (empty timeframe, unsupported option)."""
     frame = cells.select("device_id", "ts").distinct()
     windowed_rows = (
-        frame.join(runs.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()), "device_id")
+        frame.join(F.broadcast(runs.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())), "device_id")
         .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("_inside"))
@@ -146,15 +146,16 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """
     cells = store(cells.select("device_id", "channel", "ts", "value"))
     status = request_status(runs, cells).where(F.col("status") == "ok").select("run_id")
-    req = runs.join(status, "run_id", "left_semi")
+    # One small row per request, sent to every task: cells stay where they are, and no task gets a whole device.
+    req = store(runs.join(status, "run_id", "left_semi"))
     # The run takes the device's place as series key.
-    tagged = cells.join(req.select("run_id", "device_id", "start_ts", "end_ts", "outlier_sigma"), "device_id")
+    tagged = cells.join(F.broadcast(req.select("run_id", "device_id", "start_ts", "end_ts", "outlier_sigma")), "device_id")
     has_window = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
     tagged = tagged.where(~has_window | F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
     per_run = tagged.select(F.col("run_id").alias("device_id"), "channel", "ts", "value", "outlier_sigma")
     bounds = sigma_bounds(per_run)
     cleaned = (
-        per_run.join(bounds, ["device_id", "channel"], "left")
+        per_run.join(F.broadcast(bounds), ["device_id", "channel"], "left")
         .withColumn("value", F.when(F.col("outlier_sigma").isNull() | ~outlier_flag("outlier_sigma"), F.col("value")))
         .select("device_id", "channel", "ts", "value")
     )
@@ -162,7 +163,8 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     # The cleaned frame feeds several branches (methods, raw and resampled
     # output): cut the lineage once instead of recomputing it per branch.
     cleaned = store(cleaned)
-    dense = dense_frame(cleaned).join(methods, "device_id")
+    # Stored with its gaps: both ways of filling read it several times.
+    dense = store(dense_frame(cleaned).join(F.broadcast(methods), "device_id"))
     is_cubic = F.coalesce(F.col("_m") == "cubic", F.lit(False))
     parts = [
         interpolate_by(dense.where(~is_cubic), "_m"),
@@ -178,7 +180,7 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     )
     lengths = F.create_map(*[x for k, v in PERIOD_MICROS.items() for x in (F.lit(k), F.lit(v))])
     plan = plan.withColumn("_len", F.try_element_at(lengths, F.col("_p")))
-    with_plan = filled.join(plan, "device_id")
+    with_plan = filled.join(F.broadcast(plan), "device_id")
     raw = with_plan.where(F.col("_len").isNull()).select(
         F.col("device_id").alias("run_id"),
         F.col("ts").alias("bucket_start"),
@@ -187,7 +189,8 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("observation_count"),
     )
     start = from_micros(F.floor(to_micros("ts") / F.col("_len")).cast("long") * F.col("_len"))
-    aggs = {m: fn(F.col("value")) for m, fn in AGGREGATIONS.items()}
+    # Each request's values only enter the aggregate that it names.
+    aggs = {m: fn(F.when(F.col("_method") == m, F.col("value"))) for m, fn in AGGREGATIONS.items()}
     res = resample_cells(
         with_plan.where(F.col("_len").isNotNull()).select(
             F.col("device_id").alias("run_id"), "_method", "_len", "channel", "ts", "value"
@@ -200,7 +203,7 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     value = F.coalesce(*[F.when(F.col("_method") == m, F.col(m)) for m in AGGREGATIONS])
     resampled = res.select("run_id", "bucket_start", "channel", value.alias("value"), "observation_count")
     devices = runs.select("run_id", "device_id")
-    return raw.unionByName(resampled).join(devices, "run_id").select(
+    return raw.unionByName(resampled).join(F.broadcast(devices), "run_id").select(
         "run_id", "device_id", "bucket_start", "channel", "value", "observation_count"
     )
 

@@ -165,8 +165,7 @@ def resample_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     Requests are few and name a handful of (period, method) pairs.  Each
     run's cells are tagged with the bucket length of its period (a join on
     device with the small request table), so one plan handles every period;
-    the method is chosen per output row from the six aggregates, which are
-    all computed in the same pass.
+    the method is chosen per output row from the six aggregates of one pass.
     """
     req = runs.where(F.col("period").isNotNull()).select(
         "run_id",
@@ -176,9 +175,10 @@ def resample_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     )
     lengths = F.create_map(*[x for k, v in PERIOD_MICROS.items() for x in (F.lit(k), F.lit(v))])
     req = req.withColumn("_len", F.try_element_at(lengths, F.col("_period"))).where(F.col("_len").isNotNull())
-    tagged = cells.join(req, "device_id")
+    tagged = cells.join(F.broadcast(req), "device_id")
     start = from_micros(F.floor(to_micros("ts") / F.col("_len")).cast("long") * F.col("_len"))
-    aggs = {m: fn(F.col("value")) for m, fn in AGGREGATIONS.items()}
+    # Each request's values only enter the aggregate that it names.
+    aggs = {m: fn(F.when(F.col("_method") == m, F.col("value"))) for m, fn in AGGREGATIONS.items()}
     out = resample_cells(
         tagged.select("run_id", "_method", "channel", "ts", "value", "_len"),
         start,

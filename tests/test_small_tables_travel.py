@@ -1,9 +1,15 @@
 """Large tables stay where they are when a few rows per file, device or request are added to them."""
 
+import datetime as dt
+
 import pytest
 from compare import data_dir
 
+from sensorweave.plans.cells import cells_of
 from sensorweave.plans.ingest import build_ingest
+from sensorweave.plans.processing import run_requests
+from sensorweave.plans.resampling import resample_requests
+from sensorweave.sources.tables import read_table
 
 LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
 
@@ -27,3 +33,15 @@ def test_csv_lines_are_parsed_once_and_stay(spark, large_tables):
     ing = build_ingest(spark, data_dir("sf0.001"), stored=True)
     assert "csv_lines.parquet" not in plan(ing.cells) + plan(ing.times)
     assert "SortMergeJoin" not in plan(ing.cells)
+
+
+def test_requests_do_not_gather_a_device_in_one_task(spark, large_tables):
+    folder = data_dir("sf0.001")
+    cells = cells_of(spark, folder)
+    device = cells.select("device_id").orderBy("device_id").first().device_id
+    schema = read_table(spark, folder, "run_settings").schema
+    # A made-up request for the test.
+    runs = spark.createDataFrame([(1, device, dt.datetime(2026, 4, 2), None, None, 3.0, "linear", "1h", "mean")], schema)
+    for k in LIMITS:
+        spark.conf.set(k, "-1")
+    assert "SortMergeJoin" not in plan(run_requests(cells, runs)) + plan(resample_requests(cells, runs))
