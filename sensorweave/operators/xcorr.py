@@ -171,7 +171,7 @@ def _bounded_blocks(z: DataFrame, max_lag: int) -> DataFrame:
 # ---------------------------------------------------------------- full range
 
 #: Series of at most so many common rows are transformed in one piece.
-#: A million rows take a task about 300 MB; in steps they would take ten times their size on disk.
+#: In steps, all their frequencies are moved three times.
 WHOLE_ROWS = 1 << 20
 
 #: Complex values per Python group when a longer series is transformed in steps.
