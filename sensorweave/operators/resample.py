@@ -82,6 +82,23 @@ def resample_cells(
     return expanded.select(*keys, bucket_name, "channel", *out_cols, "observation_count")
 
 
+def resample_by_method(cells: DataFrame, bucket: Column) -> DataFrame:
+    """Resample ``cells`` (run_id, _method, channel, ts, value, ...) with the method that each run names.
+
+    Medians gather the values of a bucket. They are computed apart, so that the other methods,
+    which only keep running totals, don't pay for it.
+    """
+    parts, is_median = [], F.col("_method").eqNullSafe("median")
+    for chosen, runs in ((["median"], is_median), ([m for m in AGGREGATIONS if m != "median"], ~is_median)):
+        # Each run's values only enter the aggregate that it names.
+        aggs = {m: AGGREGATIONS[m](F.when(F.col("_method") == m, F.col("value"))) for m in chosen}
+        fill = {"sum": F.lit(0.0)} if "sum" in chosen else None
+        out = resample_cells(cells.where(runs), bucket, aggs, fill, keys=("run_id", "_method"))
+        value = F.coalesce(*[F.when(F.col("_method") == m, F.col(m)) for m in chosen])
+        parts.append(out.select("run_id", "bucket_start", "channel", value.alias("value"), "observation_count"))
+    return parts[0].unionByName(parts[1])
+
+
 def resample(cells: DataFrame, period: str, method: str = "mean") -> DataFrame:
     """Resample to a fixed period (1min .. 1D, midnight aligned) with one method.
 

@@ -19,7 +19,7 @@ from sensorweave.functions.timecols import PERIOD_MICROS, floor_to, from_micros,
 from sensorweave.operators.frame import dense_frame
 from sensorweave.operators.interpolate import interpolate, interpolate_by
 from sensorweave.operators.quality import outlier_flag, remove_outliers, sigma_bounds
-from sensorweave.operators.resample import AGGREGATIONS, resample_cells
+from sensorweave.operators.resample import AGGREGATIONS, resample_by_method, resample_cells
 from sensorweave.operators.splines import interpolate_cubic
 from sensorweave.plans.cells import cells_of, missing_summary
 from sensorweave.plans.ingest import build_ingest, run_ingest
@@ -189,19 +189,12 @@ def run_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("observation_count"),
     )
     start = from_micros(F.floor(to_micros("ts") / F.col("_len")).cast("long") * F.col("_len"))
-    # Each request's values only enter the aggregate that it names.
-    aggs = {m: fn(F.when(F.col("_method") == m, F.col("value"))) for m, fn in AGGREGATIONS.items()}
-    res = resample_cells(
+    resampled = resample_by_method(
         with_plan.where(F.col("_len").isNotNull()).select(
             F.col("device_id").alias("run_id"), "_method", "_len", "channel", "ts", "value"
         ),
         start,
-        aggs,
-        fill={"sum": F.lit(0.0)},
-        keys=("run_id", "_method"),
     )
-    value = F.coalesce(*[F.when(F.col("_method") == m, F.col(m)) for m in AGGREGATIONS])
-    resampled = res.select("run_id", "bucket_start", "channel", value.alias("value"), "observation_count")
     devices = runs.select("run_id", "device_id")
     return raw.unionByName(resampled).join(F.broadcast(devices), "run_id").select(
         "run_id", "device_id", "bucket_start", "channel", "value", "observation_count"

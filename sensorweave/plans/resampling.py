@@ -16,14 +16,15 @@ from sensorweave.functions.timecols import (
     to_micros,
 )
 from sensorweave.operators.resample import (
-    AGGREGATIONS,
     month_start,
     resample,
+    resample_by_method,
     resample_cells,
     seven_day_bucket,
     week_ending_sunday,
 )
 from sensorweave.plans.cells import CELLS_CTE, cells_of
+from sensorweave.session import store
 from sensorweave.sources.tables import read_table
 
 
@@ -164,8 +165,7 @@ def resample_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
 
     Requests are few and name a handful of (period, method) pairs.  Each
     run's cells are tagged with the bucket length of its period (a join on
-    device with the small request table), so one plan handles every period;
-    the method is chosen per output row from the six aggregates of one pass.
+    device with the small request table), so one plan handles every period.
     """
     req = runs.where(F.col("period").isNotNull()).select(
         "run_id",
@@ -175,19 +175,11 @@ def resample_requests(cells: DataFrame, runs: DataFrame) -> DataFrame:
     )
     lengths = F.create_map(*[x for k, v in PERIOD_MICROS.items() for x in (F.lit(k), F.lit(v))])
     req = req.withColumn("_len", F.try_element_at(lengths, F.col("_period"))).where(F.col("_len").isNotNull())
+    # Stored once for the channel lists and the values.
+    cells = store(cells.select("device_id", "channel", "ts", "value"))
     tagged = cells.join(F.broadcast(req), "device_id")
     start = from_micros(F.floor(to_micros("ts") / F.col("_len")).cast("long") * F.col("_len"))
-    # Each request's values only enter the aggregate that it names.
-    aggs = {m: fn(F.when(F.col("_method") == m, F.col("value"))) for m, fn in AGGREGATIONS.items()}
-    out = resample_cells(
-        tagged.select("run_id", "_method", "channel", "ts", "value", "_len"),
-        start,
-        aggs,
-        fill={"sum": F.lit(0.0)},
-        keys=("run_id", "_method"),
-    )
-    value = F.coalesce(*[F.when(F.col("_method") == m, F.col(m)) for m in AGGREGATIONS])
-    return out.select("run_id", "bucket_start", "channel", value.alias("value"), "observation_count")
+    return resample_by_method(tagged.select("run_id", "_method", "channel", "ts", "value", "_len"), start)
 
 
 RESAMPLE_BY_REQUEST_SQL = CELLS_CTE + """

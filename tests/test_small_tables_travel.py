@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from compare import data_dir
 
+from sensorweave.operators.series import min_max_scale
+from sensorweave.operators.stats import outlier_points
 from sensorweave.plans.cells import cells_of
 from sensorweave.plans.ingest import build_ingest
 from sensorweave.plans.processing import run_requests
@@ -45,3 +47,31 @@ def test_requests_do_not_gather_a_device_in_one_task(spark, large_tables):
     for k in LIMITS:
         spark.conf.set(k, "-1")
     assert "SortMergeJoin" not in plan(run_requests(cells, runs)) + plan(resample_requests(cells, runs))
+
+
+def test_values_stay_while_boxes_travel(spark, large_tables):
+    values = cells_of(spark, data_dir("sf0.001")).select("device_id", "channel", "value")
+    for k in LIMITS:
+        spark.conf.set(k, "-1")
+    assert "SortMergeJoin" not in plan(outlier_points(values, ["device_id", "channel"], "value"))
+
+
+def test_scaled_rows_are_computed_once(spark, large_tables):
+    scaled = plan(min_max_scale(cells_of(spark, data_dir("sf0.001")), "value", "scaled"))
+    assert "readings.parquet" not in scaled and "SortMergeJoin" not in scaled
+
+
+def test_medians_are_gathered_apart(spark, large_tables):
+    """Only runs that ask for a median gather values; a method that is unknown gives rows without a value."""
+    folder = data_dir("sf0.001")
+    cells = cells_of(spark, folder)
+    device = cells.select("device_id").orderBy("device_id").first().device_id
+    schema = read_table(spark, folder, "run_settings").schema
+    methods = ["mean", "median", "no such method"]
+    # Made-up requests for the test.
+    runs = [(i, device, dt.datetime(2026, 4, 2), None, None, 3.0, "linear", "1D", m) for i, m in enumerate(methods)]
+    got = resample_requests(cells, spark.createDataFrame(runs, schema))
+    filters = [line for line in plan(got).splitlines() if "median" in line and "Filter" in line]
+    assert filters
+    rows = {i: [r.value for r in got.collect() if r.run_id == i] for i in range(3)}
+    assert len(rows[0]) == len(rows[1]) == len(rows[2]) > 0 and set(rows[2]) == {None}
